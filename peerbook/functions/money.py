@@ -46,10 +46,16 @@ def net_volume(trade_type: Column | str, amount: Column | str, commission: Colum
 def fixed_text(dec: Column | str, scale: int) -> Column:
     """A decimal as plain text with exactly ``scale`` fraction digits.
 
-    ``format_string`` formats the exact decimal value, so the text is the same
-    whether or not ANSI mode is on (a plain cast gives ``0E-8`` without it).
+    Built from the integer count of ``10**-scale`` units, whose text never
+    uses an exponent, so the result is the same whether or not ANSI mode is
+    on (a plain cast renders zero as ``0E-8`` without it).
     """
-    return F.format_string(f"%.{scale}f", _c(dec))
+    d = _c(dec)
+    units = (d * F.lit(10 ** scale)).cast(DecimalType(38, 0))
+    digits = F.abs(units).cast("string")
+    padded = F.when(F.length(digits) <= scale, F.lpad(digits, scale + 1, "0")).otherwise(digits)
+    text = F.regexp_replace(padded, f"([0-9]{{{scale}}})$", ".$1")
+    return F.when(units < 0, F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def row_hash(*cols: Column | str) -> Column:

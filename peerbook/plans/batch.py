@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from peerbook import schemas
 from peerbook.functions import timecols
 from peerbook.operators import conform, dedup, dimensions, facts, merge, quality
-from peerbook.session import run_dir
+from peerbook.session import path_exists, run_dir
 from peerbook.sources import writers
 
 # ---------------------------------------------------------------------------
@@ -71,7 +71,7 @@ def merge_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
     conformed = conform.silver_transform(bronze, zone, ranking)
     if conformed.isEmpty():
         return False
-    if not _exists(spark, silver_path):
+    if not path_exists(spark, silver_path):
         writers.table_overwrite(merge.merge_by_priority(conformed, None), silver_path,
                                 writers.DAY_PARTITIONS, fmt)
         return True
@@ -88,13 +88,6 @@ def merge_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def day_filter(df: DataFrame, day: str | None, as_of_local: str | None = None) -> DataFrame:
     """Rows of one local day, by its ``year``/``month``/``day`` partition columns.
 
@@ -208,7 +201,7 @@ def write_gold_transaction(spark: SparkSession, silver: DataFrame, gold_dir: str
 
 
 def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    return spark.read.format(fmt).load(path) if _exists(spark, path) else None
+    return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
 
 
 def _overwrite_via_staging(spark: SparkSession, df: DataFrame, path: str, fmt: str,
