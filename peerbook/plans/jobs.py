@@ -198,3 +198,54 @@ def period_custom(spark: SparkSession, data_dir: str, start_date: str = "2026-01
     return _period(spark, data_dir, "custom", None, start_date=start_date, end_date=end_date,
                    max_days=max_days)
 
+
+
+# ---------------------------------------------------------------------------
+# Surrogate-key stability
+# ---------------------------------------------------------------------------
+
+
+def key_history(silver: DataFrame) -> DataFrame:
+    """Keys the asset and fiat dimensions hold after rebuilding them day by day.
+
+    Rebuilding after each local day in order numbers the codes first seen
+    that day after the current maximum, in code order; so a code's key is
+    its rank by (first trade date, code).  One aggregation per dimension
+    finds the first dates; the ranking window sees one row per code.
+    """
+    from pyspark.sql import Window
+
+    frames = []
+    for dimension in ("asset", "fiat"):
+        firsts = (silver.where(F.col("trade_date").isNotNull() & F.col(dimension).isNotNull())
+                        .groupBy(F.col(dimension).alias("code"))
+                        .agg(F.min("trade_date").alias("first_date")))
+        w = Window.orderBy("first_date", "code")
+        frames.append(firsts.select(F.lit(dimension).alias("dimension"), "code",
+                                    F.row_number().over(w).cast("int").alias("key"), "first_date"))
+    return frames[0].unionByName(frames[1])
+
+
+def dim_key_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset and fiat keys after day-by-day rebuilds, with each code's first date."""
+    return key_history(silver_of(spark, data_dir))
+
+
+def rebuild_dimensions_daily(spark: SparkSession, silver: DataFrame, out_dir: str,
+                             as_of: str = DEFAULT_AS_OF) -> None:
+    """Rebuild and write the asset and fiat dimensions after each local day, in order.
+
+    Each build reads the previous one, so existing keys never move.  Days
+    come from silver; every build's input is silver up to that day.
+    """
+    days = [r[0] for r in silver.where(F.col("trade_date").isNotNull())
+            .select("trade_date").distinct().orderBy("trade_date").collect()]  # one row per day
+    prev_asset = prev_fiat = None
+    for i, day in enumerate(days):
+        upto = silver.where(F.col("trade_date") <= F.lit(day))
+        asset = dimensions.dim_asset(upto, as_of_ms(as_of), prev_asset)
+        fiat = dimensions.dim_fiat(upto, prev_fiat)
+        asset.write.mode("overwrite").parquet(f"{out_dir}/dim_asset/build={i:05d}")
+        fiat.write.mode("overwrite").parquet(f"{out_dir}/dim_fiat/build={i:05d}")
+        prev_asset = spark.read.parquet(f"{out_dir}/dim_asset/build={i:05d}")
+        prev_fiat = spark.read.parquet(f"{out_dir}/dim_fiat/build={i:05d}")
