@@ -40,9 +40,11 @@ def dedup_within_batch(df: DataFrame, landing_columns: Sequence[str]) -> DataFra
 
     Whole-row repeats collapse; among different rows of one order in one
     batch, the one greatest comparing the landing columns in order as text
-    wins, NULL lowest, so reruns always keep the same row.
+    wins, NULL lowest, so reruns always keep the same row.  Exact repeats are
+    collapsed first by a hash aggregation (cheap, combined map-side), so the
+    ordered pick only sees distinct rows.
     """
-    return keep_by(df, ["batch_id", "order_number"], text_order(df, landing_columns))
+    return keep_by(df.distinct(), ["batch_id", "order_number"], text_order(df, landing_columns))
 
 
 def keep_last(df: DataFrame, key: str, sequence: Sequence[Column | str]) -> DataFrame:

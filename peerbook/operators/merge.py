@@ -44,9 +44,10 @@ def merge_by_priority(source: DataFrame, target: DataFrame | None = None) -> Dat
         tgt = (target.where(F.col("order_number").isNotNull())
                      .select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_batch")))
         src = tgt.unionByName(src)
-    order = [-F.col("status_priority"), F.col("_src"), F.col("_batch")]
-    # The full row closes the ordering, so equal-rank rows resolve the same way on every run.
-    order += [F.col(c).cast("string") for c in cols]
+    # A hash of the full row closes the ordering, so equal-rank rows resolve the
+    # same way on every run; a fixed-width key keeps the ordering cheap to compare.
+    order = [-F.col("status_priority"), F.col("_src"), F.col("_batch"),
+             F.xxhash64(*[F.col(c) for c in cols])]
     merged = keep_by(src, ["order_number"], order, greatest=False)
     return merged.select(*cols)
 

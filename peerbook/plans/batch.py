@@ -124,15 +124,21 @@ class GoldTables:
 
 def gold_daily(silver: DataFrame, as_of_ms: int, prev_asset: DataFrame | None = None,
                prev_fiat: DataFrame | None = None) -> GoldTables:
-    """The daily star: basic date dimension, asset and fiat dimensions, daily fact."""
+    """The daily star: basic date dimension, asset and fiat dimensions, daily fact.
+
+    Silver is aggregated once per (date, asset, fiat); every code and date
+    that occurs in silver occurs among those groups, so the dimensions are
+    built from the small grouped result and all four outputs share one shuffle.
+    """
     spark = silver.sparkSession
-    d_asset = dimensions.dim_asset(silver, as_of_ms, prev_asset)
-    d_fiat = dimensions.dim_fiat(silver, prev_fiat)
+    groups = facts.daily_groups(silver)
+    d_asset = dimensions.dim_asset(groups, as_of_ms, prev_asset)
+    d_fiat = dimensions.dim_fiat(groups, prev_fiat)
     return GoldTables(
-        dim_date=dimensions.dim_date_basic(silver),
+        dim_date=dimensions.dim_date_basic(groups),
         dim_asset=d_asset, dim_fiat=d_fiat,
         dim_order_status=dimensions.dim_order_status(spark),
-        fact=facts.daily_fact(silver, d_asset, d_fiat, as_of_ms),
+        fact=facts.daily_fact(silver, d_asset, d_fiat, as_of_ms, groups),
     )
 
 
