@@ -25,7 +25,8 @@ def landing(spark, rows):
     return spark.createDataFrame(full, schemas.LANDING)
 
 
-# Order A sits in the last millisecond of a local day, F and G in the first of the next.
+# Trades made up for the test.  Order A sits in the last millisecond of a local
+# day, F and G in the first of the next; B is in lower case, F's commission is 'None'.
 HAND_ROWS = [
     (B1, "A", "BUY", "USDT", "100", "25000", "2500000", "0.1", "TRADING", 1704128399999),
     (B2, "A", "BUY", "USDT", "100", "25000", "2500000", "0.1", "COMPLETED", 1704128399999),
