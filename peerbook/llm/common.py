@@ -45,6 +45,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut``, for large tables: a Parquet table takes about half the room.
+
+    It stays in the shared folder for as long as the cluster keeps what is there.
+    """
+    path = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def words(text: Column) -> Column:
     """Words of a text, in order; no words for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")

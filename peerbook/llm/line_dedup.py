@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerbook.llm.common import byte_slices, cut, read_table
+from peerbook.llm.common import byte_slices, cut, read_table, stored
 
 WORDS = 5
 #: The similarity as a fraction, so that bounds are exact.
 NUM, DEN = 4, 5
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
 _SLICE = 2_000_000
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -94,8 +94,8 @@ def word_counts(df: DataFrame, text: str) -> np.ndarray:
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
     summed = df.select(text).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts, rows = np.zeros(COUNTERS, np.int64), summed.toPandas()
-    counts[rows["slot"].to_numpy(np.int64)] = rows["n"]
+    counts, rows = np.zeros(COUNTERS, np.uint32), summed.toPandas()
+    counts[rows["slot"].to_numpy(np.int64)] = np.minimum(rows["n"], 2 ** 32 - 1)
     return counts
 
 
@@ -127,8 +127,11 @@ def _sets(df: DataFrame, text: str) -> DataFrame:
     """(same, tokens): the whole shingle sets of the lines listed in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py().split("\n") for t in batch.column(0)]
-            picked = [(s["same"], texts[i][s["line"]]) for i, w in enumerate(batch.column(1).to_pylist()) for s in w]
+            picked = []
+            for text, lines in zip(*batch.columns):
+                if lines.is_valid:
+                    parts = text.as_py().split("\n")
+                    picked += [(s["same"], parts[s["line"]]) for s in lines.as_py()]
             if not picked:
                 continue
             data = [line.encode() for _, line in picked]
@@ -147,7 +150,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     the first of them go.  A first one goes if a line that is similar came before it,
     whether that one itself stays or not.
     """
-    lines = cut(_index(df, key, text, word_counts(df, text)).where("id is not null"))
+    lines = stored(_index(df, key, text, word_counts(df, text)).where("id is not null"), "lines")
     firsts = cut(lines.groupBy("same").agg(F.min(F.struct("id", "line")).alias("at")))
     # One line of each set in a partition goes into the join; the rest of its copies go there.
     tokens = lines.select("same", "size", F.posexplode("prefix").alias("place", "token"))
@@ -158,13 +161,14 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     pairs = cut(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.same") < F.col("b.same"))
                        & (DEN * F.col("a.size") >= NUM * F.col("b.size"))
                        & (DEN * F.col("b.size") >= NUM * F.col("a.size"))
-                       # Shared shingles before these places would have made an earlier pair.
-                       & ((DEN + NUM) * (most + F.least("a.place", "b.place")) >= NUM * size))
+                       # At the first shingle they share, only what comes after can be shared too.
+                       & ((DEN + NUM) * most >= NUM * size))
                 .select(F.col("a.same").alias("x"), F.col("b.same").alias("y")).distinct())
     wanted = (pairs.select(F.explode(F.array("x", "y")).alias("same")).distinct().join(firsts, "same")
               .groupBy(F.col("at.id").alias("_id")).agg(
                   F.collect_list(F.struct("same", F.col("at.line").alias("line"))).alias("wanted")))
-    sets = cut(_sets(df.join(wanted, df[key] == wanted["_id"]), text).dropDuplicates(["same"]))
+    # A left join here and in ``dedup_lines`` lets both read one shuffle of the texts.
+    sets = _sets(df.join(wanted, df[key] == wanted["_id"], "left"), text).dropDuplicates(["same"])
     both = F.size(F.array_intersect("x.tokens", "y.tokens"))
     alike = (pairs.join(sets.alias("x"), F.col("x") == F.col("x.same")).join(sets.alias("y"), F.col("y") == F.col("y.same"))
              .where((DEN + NUM) * both >= NUM * (F.size("x.tokens") + F.size("y.tokens"))).select(pairs["x"], pairs["y"]))
