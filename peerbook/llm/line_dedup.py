@@ -21,7 +21,7 @@ from peerbook.llm.common import byte_slices, cut, read_table, stored
 WORDS = 5
 #: The similarity as a fraction, so that bounds are exact.
 NUM, DEN = 4, 5
-COUNTERS = 1 << 20
+COUNTERS = 1 << 17
 _SLICE = 2_000_000
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
