@@ -45,9 +45,3 @@ def dedup_within_batch(df: DataFrame, landing_columns: Sequence[str]) -> DataFra
     ordered pick only sees distinct rows.
     """
     return keep_by(df.distinct(), ["batch_id", "order_number"], text_order(df, landing_columns))
-
-
-def keep_last(df: DataFrame, key: str, sequence: Sequence[Column | str]) -> DataFrame:
-    """The last row per key by an explicit sequence (page, position, ...)."""
-    order = [F.col(s) if isinstance(s, str) else s for s in sequence]
-    return keep_by(df, [key], order, greatest=True)

@@ -61,12 +61,12 @@ def merge_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                  fmt: str = "parquet") -> bool:
     """Merge bronze rows into the silver table at ``silver_path``.
 
-    Creates silver on the first load.  Afterwards only the day partitions
-    that receive source rows are read and rewritten: an order's trade date
-    never changes, so its stored row lives in the same day as its new
-    observations.  The merged days are written to a staging folder first,
-    because Spark must not overwrite files it is still reading.  Rerunning
-    the same input rewrites the same rows.
+    Creates silver on the first load.  Afterwards the day partitions that
+    receive source rows are rewritten, and so are those that hold an earlier
+    row of the same orders, found by key: an order first seen without a time
+    moves to its day once the time is known.  The merged days are written to
+    a staging folder first, because Spark must not overwrite files it is still
+    reading.  Rerunning the same input rewrites the same rows.
     """
     conformed = conform.silver_transform(bronze, zone, ranking)
     if conformed.isEmpty():
@@ -76,13 +76,23 @@ def merge_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                                 writers.DAY_PARTITIONS, fmt)
         return True
     existing = spark.read.format(fmt).schema(schemas.SILVER).load(silver_path)
-    days = conformed.select(*writers.DAY_PARTITIONS).distinct()
+    stored = existing.join(conformed.select("order_number").distinct(), "order_number", "left_semi")
+    days = (conformed.select(*writers.DAY_PARTITIONS)
+            .union(stored.select(*writers.DAY_PARTITIONS)).distinct())
     touched = existing.join(days, [existing[c].eqNullSafe(days[c]) for c in writers.DAY_PARTITIONS],
                             "left_semi")
     merged = merge.merge_by_priority(conformed, touched)
     staging = run_dir(spark, "silver-staging")
     writers.table_overwrite(merged, staging, writers.DAY_PARTITIONS, fmt)
     staged = spark.read.format(fmt).schema(schemas.SILVER).load(staging)
+    same_day = [staged[c].eqNullSafe(days[c]) for c in writers.DAY_PARTITIONS]
+    if not days.join(staged, same_day, "left_anti").isEmpty():
+        # All orders of a day moved away.  Overwriting by partition would leave their files.
+        rest = existing.join(days, [existing[c].eqNullSafe(days[c]) for c in writers.DAY_PARTITIONS],
+                             "left_anti")
+        _overwrite_via_staging(spark, rest.select(*schemas.SILVER_COLUMNS).unionByName(
+            staged.select(*schemas.SILVER_COLUMNS)), silver_path, fmt, writers.DAY_PARTITIONS)
+        return True
     writers.partition_overwrite(staged.select(*schemas.SILVER_COLUMNS), silver_path,
                                 writers.DAY_PARTITIONS, fmt)
     return True
@@ -145,14 +155,19 @@ def gold_daily(silver: DataFrame, as_of_ms: int, prev_asset: DataFrame | None =
 def gold_transaction(silver: DataFrame, as_of_ms: int, existing_fact: DataFrame | None = None,
                      prev_asset: DataFrame | None = None,
                      prev_fiat: DataFrame | None = None) -> GoldTables:
-    """The transaction star: four dimensions and the order-grain fact merged by row hash."""
+    """The transaction star: four dimensions and the order-grain fact merged by row hash.
+
+    The dimensions are stored before the fact is planned.  Their size is then known, so
+    the order-grain rows aren't shuffled by a code that most of them share.
+    """
     spark = silver.sparkSession
-    d_asset = dimensions.dim_asset(silver, as_of_ms, prev_asset)
-    d_fiat = dimensions.dim_fiat(silver, prev_fiat)
+    members = _stored(silver.select("trade_date", "asset", "fiat").distinct(), "star-members")
+    d_asset = _stored(dimensions.dim_asset(members, as_of_ms, prev_asset), "star-assets")
+    d_fiat = _stored(dimensions.dim_fiat(members, prev_fiat), "star-fiats")
     d_status = dimensions.dim_order_status(spark)
     rows = facts.transaction_rows(silver, d_asset, d_fiat, d_status, as_of_ms)
     return GoldTables(
-        dim_date=dimensions.dim_date(silver), dim_asset=d_asset, dim_fiat=d_fiat,
+        dim_date=dimensions.dim_date(members), dim_asset=d_asset, dim_fiat=d_fiat,
         dim_order_status=d_status,
         fact=merge.merge_by_row_hash(rows, existing_fact),
     )
@@ -171,7 +186,7 @@ def write_gold_daily(spark: SparkSession, silver: DataFrame, gold_dir: str, as_o
     g = gold_daily(silver, as_of_ms, prev_asset, prev_fiat)
     _overwrite_via_staging(spark, g.dim_asset, paths["dim_asset"], fmt)
     _overwrite_via_staging(spark, g.dim_fiat, paths["dim_fiat"], fmt)
-    writers.table_overwrite(g.dim_date, paths["dim_date"], fmt=fmt)
+    _add_dates(spark, g.dim_date, paths["dim_date"], fmt)
     d_asset = spark.read.format(fmt).load(paths["dim_asset"])
     d_fiat = spark.read.format(fmt).load(paths["dim_fiat"])
     fact = facts.daily_fact(silver, d_asset, d_fiat, as_of_ms)
@@ -196,12 +211,16 @@ def write_gold_transaction(spark: SparkSession, silver: DataFrame, gold_dir: str
     quality.assert_unique_key(g.fact, ["order_number"])
     _overwrite_via_staging(spark, g.dim_asset, paths["dim_asset"], fmt)
     _overwrite_via_staging(spark, g.dim_fiat, paths["dim_fiat"], fmt)
-    writers.table_overwrite(g.dim_date, paths["dim_date"], fmt=fmt)
+    _add_dates(spark, g.dim_date, paths["dim_date"], fmt)
     writers.table_overwrite(g.dim_order_status, paths["dim_order_status"], fmt=fmt)
     _overwrite_via_staging(spark, g.fact, paths["fact_trades"], fmt, writers.DAY_PARTITIONS)
     if register:
         for name, path in paths.items():
-            spark.catalog.createTable(name, path=path, source=fmt)
+            if not spark.catalog.tableExists(name):
+                spark.catalog.createTable(name, path=path, source=fmt)
+            if name == "fact_trades":
+                spark.catalog.recoverPartitions(name)
+            spark.catalog.refreshTable(name)
     writers.publish(spark, paths, publish_prefix, fmt)
     return paths
 
@@ -210,6 +229,21 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | Non
     return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the shared one, and read from there."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _add_dates(spark: SparkSession, dates: DataFrame, path: str, fmt: str) -> None:
+    """Write the date dimension, keeping stored dates that this run's silver doesn't hold."""
+    stored = _read_if_exists(spark, path, fmt)
+    if stored is not None:
+        dates = dates.unionByName(stored.join(dates, "full_date", "left_anti").select(*dates.columns))
+    _overwrite_via_staging(spark, dates, path, fmt)
+
+
 def _overwrite_via_staging(spark: SparkSession, df: DataFrame, path: str, fmt: str,
                            partition_by=()) -> None:
     """Overwrite a table whose new content is computed from its old content."""

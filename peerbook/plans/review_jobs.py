@@ -35,10 +35,11 @@ def import_review_csv(spark: SparkSession, csv_path: str, as_of: str = jobs.DEFA
                       target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows to insert, refused rows) from an uploaded review CSV with a ``comment,label`` header.
 
-    Quoted fields may hold commas, quotes and newlines; the schema is declared.
+    Quoted fields may hold commas, quotes and newlines; the schema is declared.  A quoted
+    empty comment stays an empty text, and only a missing one is null.
     """
     uploads = (spark.read.schema(schemas.REVIEW_CSV).option("header", True)
-               .option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
+               .option("multiLine", True).option("nullValue", "\u0000").option("escape", '"').option("encoding", "UTF-8")
                .csv(csv_path))
     rows, refused = reviews.conform_uploads(uploads, jobs.as_of_ms(as_of))
     return reviews.insert_absent_reviews(rows, target), refused

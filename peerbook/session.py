@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and lineage cuts.
+"""Session helpers: the shared working folder.
 
 Jobs that write intermediate tables (merge staging, stream checkpoints,
 per-run outputs) put them under the folder the cluster names in
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,23 +30,6 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/peerbook/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's RDD checkpoints at the shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(spark)}/rdd")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used by iterative jobs, whose plans would otherwise grow with every
-    iteration.  A reliable checkpoint survives the loss of executors.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

@@ -78,7 +78,8 @@ def export(df: DataFrame, path: str, fmt: str) -> bool:
         return False
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).option("escape", '"').csv(path)
+        (w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         w.option("ignoreNullFields", False).json(path)
     else:

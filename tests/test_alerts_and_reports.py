@@ -53,7 +53,7 @@ def test_alert_number_and_time_formats(alerts):
     assert alerts[2].amount_text == "N/A" and alerts[2].time_text == "N/A"
     assert "₫25,000.00" in a.alert_text and "1,000 USDT" in a.alert_text
     d = alerts[1]
-    assert d.amount_text == "N/A" and "Asset    : N/A" in d.alert_text
+    assert d.amount_text == "N/A" and "coin: N/A" in d.alert_text
 
 
 def test_alert_stream_equals_batch(spark, small_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from peerbook.operators import periods
 from peerbook.plans import batch_sql, jobs
-from tests.compare import assert_same, duck
+from compare import assert_same, duck
 
 AS_OF_UTC = "2026-01-15 05:00:00"  # jobs.DEFAULT_AS_OF is 12:00 at UTC+7
 
