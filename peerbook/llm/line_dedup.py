@@ -1,8 +1,8 @@
 """Remove lines that nearly repeat an earlier line of the corpus.
 
 An exact set-similarity join: a line is the set of its five-word shingles, and lines with
-a Jaccard similarity of 0.8 or more match.  Shingles are ordered by how rare their words
-are, so two such lines must share one of their first few.  Lines are joined on those,
+a Jaccard similarity of 0.8 or more match.  Shingles are ordered by how rare they are, so
+two such lines must share one of their first few.  Lines are joined on those,
 pairs that can't reach the similarity by their lengths and positions are left out, and
 the others are verified on the whole sets.  Lines under five words aren't judged.
 """
@@ -13,16 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from peerbook.llm.common import byte_slices, cut, read_table, stored
+from peerbook.llm.common import byte_slices, read_table, stored
 
 WORDS = 5
 #: The similarity as a fraction, so that bounds are exact.
 NUM, DEN = 4, 5
 COUNTERS = 1 << 17
 _SLICE = 2_000_000
+_JUDGED = r"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (WORDS - 1)
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -61,34 +63,38 @@ def _words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes, feeds[starts] + text, first
 
 
-def _shingles(data: np.ndarray, ends: np.ndarray, counts: np.ndarray | None):
-    """(line, shingle hash) of every different shingle, rarest first in each line; text starts."""
+def _shingles_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line number and hash of every shingle, in text order; each text's first line number."""
     hashes, line, first = _words_of(data, ends)
     n = max(0, len(hashes) - WORDS + 1)
     whole = line[:n] == line[WORDS - 1:WORDS - 1 + n]
     token = np.zeros(n, np.uint64)
     for i in range(WORDS):
         token = token * np.uint64(_STEP) + hashes[i:i + n]
-    token, line_of = _mix(token[whole]), line[:n][whole]
-    if counts is None:
-        order = np.lexsort((token, line_of))
-    else:
-        seen = counts[hashes & np.uint64(COUNTERS - 1)]
-        rare = np.minimum.reduce([seen[i:i + n] for i in range(WORDS)])[whole]
-        order = np.lexsort((token, rare, line_of))
-    token, line_of = token[order], line_of[order]
+    return line[:n][whole], _mix(token[whole]), first
+
+
+def _sets_of(data: np.ndarray, ends: np.ndarray, counts: np.ndarray | None = None):
+    """(line, shingle hash) of every different shingle, rarest first in each line; text starts."""
+    line, token, first = _shingles_of(data, ends)
+    keys = (token, line) if counts is None else (token, counts[token & np.uint64(COUNTERS - 1)], line)
+    order = np.lexsort(keys)
+    line, token = line[order], token[order]
     new = np.ones(len(token), bool)
-    new[1:] = (token[1:] != token[:-1]) | (line_of[1:] != line_of[:-1])
-    return line_of[new], token[new], first
+    new[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
+    return line[new], token[new], first
+
 
+def shingle_counts(df: DataFrame, text: str) -> np.ndarray:
+    """How often shingles occur, in a fixed number of counters that they share by hash.
 
-def word_counts(df: DataFrame, text: str) -> np.ndarray:
-    """How often words occur, in a fixed number of counters that they share by hash."""
+    The counts only order shingles, so shared counters cost time and never a match.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, ends, data in byte_slices(batch.column(0), _SLICE):
-                slots = (_words_of(data, ends)[0] & np.uint64(COUNTERS - 1)).astype(np.int64)
+                slots = (_shingles_of(data, ends)[1] & np.uint64(COUNTERS - 1)).astype(np.int64)
                 total += np.bincount(slots, minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["slot", "n"])
@@ -104,7 +110,7 @@ def _index(df: DataFrame, key: str, text: str, counts: np.ndarray) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, ends, data in byte_slices(batch.column(1), _SLICE):
-                line, token, first = _shingles(data, ends, counts)
+                line, token, first = _sets_of(data, ends, counts)
                 starts = np.flatnonzero(np.diff(line, prepend=-1))
                 size = np.diff(starts, append=len(line))
                 same = np.add.reduceat(_mix(token), starts) if len(starts) else token
@@ -124,74 +130,100 @@ def _index(df: DataFrame, key: str, text: str, counts: np.ndarray) -> DataFrame:
 
 
 def _sets(df: DataFrame, text: str) -> DataFrame:
-    """(same, tokens): the whole shingle sets of the lines listed in ``wanted``."""
+    """(id, line, tokens): the whole shingle sets of the lines listed in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = []
-            for text, lines in zip(*batch.columns):
-                if lines.is_valid:
-                    parts = text.as_py().split("\n")
-                    picked += [(s["same"], parts[s["line"]]) for s in lines.as_py()]
-            if not picked:
+            at, data = [], []
+            for key, text, wanted in zip(*batch.columns):
+                parts = (text.as_py() or "").split("\n")
+                # Rows that share a key may have fewer lines than the one that was listed.
+                for n in wanted.as_py():
+                    if n < len(parts):
+                        at.append((key.as_py(), n))
+                        data.append(parts[n].encode())
+            if not at:
                 continue
-            data = [line.encode() for _, line in picked]
-            line, token, _ = _shingles(np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data]), None)
+            line, token, _ = _sets_of(np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data]))
             bounds = np.searchsorted(line, np.arange(len(data) + 1))
-            yield pa.record_batch([pa.array([s for s, _ in picked], pa.int64()), pa.ListArray.from_arrays(
-                bounds.astype(np.int32), pa.array(token.view(np.int64)))], ["same", "tokens"])
+            yield pa.record_batch(
+                [pa.array([i for i, _ in at], pa.int64()), pa.array([n for _, n in at], pa.int32()),
+                 pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(token.view(np.int64)))],
+                ["id", "line", "tokens"])
+
+    return df.select("_id", text, "wanted").mapInArrow(sets, "id long, line int, tokens array<long>")
+
+
+def _enough(shared: Column, sizes: Column) -> Column:
+    """Whether ``shared`` shingles make two sets of ``sizes`` in all similar enough."""
+    return (DEN + NUM) * shared >= NUM * sizes
+
 
-    return df.select(text, "wanted").mapInArrow(sets, "same long, tokens array<long>")
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, line) of each pair's later line ``y`` whose whole set is similar to that of ``x``."""
+    x, y = sets.alias("x"), sets.alias("y")
+    found = (pairs.join(x, (F.col("x_id") == F.col("x.id")) & (F.col("x_line") == F.col("x.line")))
+             .join(y, (F.col("y_id") == F.col("y.id")) & (F.col("y_line") == F.col("y.line"))))
+    return found.where(_enough(F.size(F.array_intersect("x.tokens", "y.tokens")),
+                               F.size("x.tokens") + F.size("y.tokens"))
+                       ).select(F.col("y_id").alias("id"), F.col("y_line").alias("line")).distinct()
 
 
-def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, line): every line that matches an earlier one, by key and then line number.
+def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, line) of every line of five words or more that matches no earlier one.
 
-    Lines with equal shingle sets are joined as one, so copies are never paired; all but
-    the first of them go.  A first one goes if a line that is similar came before it,
-    whether that one itself stays or not.
+    Lines are in order of key and line number.  Of equal shingle sets only the first goes
+    on.  A line goes if a similar one came before it, whether that one itself stays or not.
     """
-    lines = stored(_index(df, key, text, word_counts(df, text)).where("id is not null"), "lines")
-    firsts = cut(lines.groupBy("same").agg(F.min(F.struct("id", "line")).alias("at")))
-    # One line of each set in a partition goes into the join; the rest of its copies go there.
-    tokens = lines.select("same", "size", F.posexplode("prefix").alias("place", "token"))
-    index = tokens.repartition("token").dropDuplicates(["token", "same"])
-    a, b = index.alias("a"), index.alias("b")
+    lines = _index(df, key, text, shingle_counts(df, text)).where("id is not null")
+    firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line", "size", "prefix")).alias("first"))
+    tokens = firsts.select("first.id", "first.line", "first.size", F.posexplode("first.prefix").alias("place", "token"))
+    # Every line has a shingle in place 0; of the others, only shared ones are of use.
+    places = stored(tokens.repartition("token").select(
+        "*", F.count("*").over(W.partitionBy("token")).alias("n"),
+        F.min(F.struct("id", "line", "place")).over(W.partitionBy("token", "size")).alias("lead"),
+    ).where("n > 1 or place = 0"), "lines")
+    shared = places.where("n > 1").drop("n")
+    wanted = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("wanted"))
+    sets = stored(_sets(df.join(wanted, df[key] == wanted["_id"]), text), "line-sets").dropDuplicates(["id", "line"])
+
+    # Variants of one line are many, and similar to their first.  Each is compared with that
+    # one alone, and only those that differ from it are paired with all earlier lines.
+    led = shared.where((F.struct("id", "line") != F.struct("lead.id", "lead.line"))
+                       & _enough(F.col("size") - F.greatest("place", "lead.place"), 2 * F.col("size"))).select(
+        F.col("lead.id").alias("x_id"), F.col("lead.line").alias("x_line"),
+        F.col("id").alias("y_id"), F.col("line").alias("y_line")).distinct()
+    variants = stored(_confirmed(led, sets), "line-variants")
+    a, b = shared.alias("a"), shared.join(variants, ["id", "line"], "left_anti").alias("b")
+    # At the first shingle they share, only what comes after can be shared too.
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    size = F.col("a.size") + F.col("b.size")
-    pairs = cut(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.same") < F.col("b.same"))
-                       & (DEN * F.col("a.size") >= NUM * F.col("b.size"))
-                       & (DEN * F.col("b.size") >= NUM * F.col("a.size"))
-                       # At the first shingle they share, only what comes after can be shared too.
-                       & ((DEN + NUM) * most >= NUM * size))
-                .select(F.col("a.same").alias("x"), F.col("b.same").alias("y")).distinct())
-    wanted = (pairs.select(F.explode(F.array("x", "y")).alias("same")).distinct().join(firsts, "same")
-              .groupBy(F.col("at.id").alias("_id")).agg(
-                  F.collect_list(F.struct("same", F.col("at.line").alias("line"))).alias("wanted")))
-    # A left join here and in ``dedup_lines`` lets both read one shuffle of the texts.
-    sets = _sets(df.join(wanted, df[key] == wanted["_id"], "left"), text).dropDuplicates(["same"])
-    both = F.size(F.array_intersect("x.tokens", "y.tokens"))
-    alike = (pairs.join(sets.alias("x"), F.col("x") == F.col("x.same")).join(sets.alias("y"), F.col("y") == F.col("y.same"))
-             .where((DEN + NUM) * both >= NUM * (F.size("x.tokens") + F.size("y.tokens"))).select(pairs["x"], pairs["y"]))
-    fx, fy = firsts.alias("fx"), firsts.alias("fy")
-    later = (alike.join(fx, F.col("x") == F.col("fx.same")).join(fy, F.col("y") == F.col("fy.same"))
-             .select(F.greatest("fx.at", "fy.at").alias("at")).distinct())
-    copies = lines.join(firsts, "same").where(F.struct("id", "line") != F.col("at")).select("id", "line")
-    return copies.union(later.select("at.id", "at.line"))
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token"))
+                   & (F.struct("a.id", "a.line") < F.struct("b.id", "b.line"))
+                   & (F.struct("a.id", "a.line") != F.struct("b.lead.id", "b.lead.line"))
+                   & (DEN * F.col("a.size") >= NUM * F.col("b.size"))
+                   & (DEN * F.col("b.size") >= NUM * F.col("a.size"))
+                   & _enough(most, F.col("a.size") + F.col("b.size"))).select(
+        F.col("a.id").alias("x_id"), F.col("a.line").alias("x_line"),
+        F.col("b.id").alias("y_id"), F.col("b.line").alias("y_line")).distinct()
+    later = variants.union(_confirmed(pairs, sets))
+    return places.where("place = 0").select("id", "line").join(later, ["id", "line"], "left_anti")
 
 
 def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take repeated lines out of every text and add ``n_lines`` and ``n_removed``.
 
-    A text that loses all its lines becomes empty.  Null texts stay null, with no lines.
+    A text that loses all its lines becomes empty.  Null texts stay null, with no lines, and
+    texts without a key stay whole.  Rows that share a key keep a line number if one of them does.
     """
-    gone = repeated_lines(df, key, text).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
+    firsts = first_lines(df, key, text).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_first"))
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("_gone"), i))
-    columns = [F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c)
-               if c == text else F.col(f"`{c}`") for c in df.columns if c not in ("n_lines", "n_removed")]
-    return df.join(gone, df[key] == gone["_id"], "left").select(
+    stays = F.coalesce("_first", F.array().cast("array<int>"))
+    kept = F.when(F.col(key).isNull(), lines).otherwise(
+        F.filter(lines, lambda line, i: F.array_contains(stays, i) | ~line.rlike(_JUDGED)))
+    columns = [F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"`{c}`")
+               for c in df.columns if c not in ("n_lines", "n_removed")]
+    return df.join(firsts, df[key] == firsts["_id"], "left").withColumn("_kept", kept).select(
         *columns, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("n_removed"))
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
