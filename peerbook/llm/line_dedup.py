@@ -129,15 +129,15 @@ def _index(df: DataFrame, key: str, text: str, counts: np.ndarray) -> DataFrame:
         lines, "id long, line int, same long, size int, prefix array<long>")
 
 
-def _sets(df: DataFrame, text: str) -> DataFrame:
-    """(id, line, tokens): the whole shingle sets of the lines listed in ``wanted``."""
+def _sets(df: DataFrame) -> DataFrame:
+    """(id, line, tokens): whole shingle sets of lines; ``df`` has id, text, line numbers first."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, data = [], []
-            for key, text, wanted in zip(*batch.columns):
+            for key, text, wanted in zip(*batch.columns[:3]):
                 parts = (text.as_py() or "").split("\n")
                 # Rows that share a key may have fewer lines than the one that was listed.
-                for n in wanted.as_py():
+                for n in wanted.as_py() or ():
                     if n < len(parts):
                         at.append((key.as_py(), n))
                         data.append(parts[n].encode())
@@ -150,7 +150,7 @@ def _sets(df: DataFrame, text: str) -> DataFrame:
                  pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(token.view(np.int64)))],
                 ["id", "line", "tokens"])
 
-    return df.select("_id", text, "wanted").mapInArrow(sets, "id long, line int, tokens array<long>")
+    return df.mapInArrow(sets, "id long, line int, tokens array<long>")
 
 
 def _enough(shared: Column, sizes: Column) -> Column:
@@ -184,7 +184,12 @@ def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     ).where("n > 1 or place = 0"), "lines")
     shared = places.where("n > 1").drop("n")
     wanted = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("wanted"))
-    sets = stored(_sets(df.join(wanted, df[key] == wanted["_id"]), text), "line-sets").dropDuplicates(["id", "line"])
+    # A left join here and in ``dedup_lines`` lets both read one shuffle of the texts.
+    # So all columns take part in it, used or not.
+    listed = df.join(wanted, df[key] == wanted["_id"], "left").select(
+        wanted["_id"].alias("_0"), df[text].alias("_1"), wanted["wanted"].alias("_2"),
+        *[df[c].alias(f"_{n}") for n, c in enumerate(df.columns, 3) if c not in (key, text)])
+    sets = _sets(listed).dropDuplicates(["id", "line"])
 
     # Variants of one line are many, and similar to their first.  Each is compared with that
     # one alone, and only those that differ from it are paired with all earlier lines.
@@ -192,7 +197,7 @@ def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
                        & _enough(F.col("size") - F.greatest("place", "lead.place"), 2 * F.col("size"))).select(
         F.col("lead.id").alias("x_id"), F.col("lead.line").alias("x_line"),
         F.col("id").alias("y_id"), F.col("line").alias("y_line")).distinct()
-    variants = stored(_confirmed(led, sets), "line-variants")
+    variants = _confirmed(led, sets)
     a, b = shared.alias("a"), shared.join(variants, ["id", "line"], "left_anti").alias("b")
     # At the first shingle they share, only what comes after can be shared too.
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
