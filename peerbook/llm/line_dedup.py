@@ -23,11 +23,11 @@ WORDS = 5
 #: The similarity as a fraction, so that bounds are exact.
 NUM, DEN = 4, 5
 COUNTERS = 1 << 17
-_SLICE = 2_000_000
+_SLICE = 500_000
 _JUDGED = r"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (WORDS - 1)
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 1 << 64)
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The top bits of an ordered shingle tell how common it is, in steps of a quarter octave.
+_RARITY_BITS = 7
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -36,11 +36,22 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base``, modulo 2 ** 64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes, taken in eight bytes at a time."""
+    blocks = np.zeros(len(data) // 8 + 2, np.uint64)
+    blocks.view(np.uint8)[:len(data)] = data
+    left = stops - starts
+    out = left.astype(np.uint64)
+    rows, at = slice(None), starts
+    while len(at):
+        block, shift = at >> 3, ((at & 7) << 3).astype(np.uint64)
+        eight = (blocks[block] >> shift) | (blocks[block + 1] << (np.uint64(63) - shift) << np.uint64(1))
+        unused = ((8 - np.minimum(left, 8)) << 3).astype(np.uint64)
+        out[rows] = _mix(out[rows] * _STEP + (eight << unused))
+        more = np.flatnonzero(left > 8)
+        rows = more if isinstance(rows, slice) else rows[more]
+        at, left = at[more] + 8, left[more] - 8
+    return out
 
 
 def _words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,18 +60,16 @@ def _words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Lines are numbered through the slice; one ends at each line feed and after each text.
     """
     space = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.zeros(len(data) + 1, bool)
-    edge[ends] = edge[0] = True
-    word = ~space
-    starts = np.flatnonzero(word & (np.concatenate([[True], space[:-1]]) | edge[:-1]))
-    stops = np.flatnonzero(word & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_STEP, len(data)))])
-    # Divided by the power at its start, a word has the same sum wherever it stands.
-    hashes = _mix((sums[stops] - sums[starts]) * _powers(_BACK, len(data) + 1)[starts])
-    feeds = np.concatenate([[0], np.cumsum(data == 10)])
-    first = feeds[np.concatenate([[0], ends[:-1]])] + np.arange(len(ends))
-    text = np.searchsorted(ends, starts, "right")
-    return hashes, feeds[starts] + text, first
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = space[1:] != space[:-1]
+    edge[ends] = True
+    edges = np.flatnonzero(edge)
+    word = np.flatnonzero(~space[edges[:-1]])
+    starts = edges[word]
+    feeds = np.flatnonzero(data == 10)
+    first = np.searchsorted(feeds, np.concatenate([[0], ends[:-1]])) + np.arange(len(ends))
+    line = np.searchsorted(feeds, starts) + np.searchsorted(ends, starts, "right")
+    return _hashes(data, starts, edges[word + 1]), line, first
 
 
 def _shingles_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,15 +79,23 @@ def _shingles_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     whole = line[:n] == line[WORDS - 1:WORDS - 1 + n]
     token = np.zeros(n, np.uint64)
     for i in range(WORDS):
-        token = token * np.uint64(_STEP) + hashes[i:i + n]
+        token = token * _STEP + hashes[i:i + n]
     return line[:n][whole], _mix(token[whole]), first
 
 
 def _sets_of(data: np.ndarray, ends: np.ndarray, counts: np.ndarray | None = None):
-    """(line, shingle hash) of every different shingle, rarest first in each line; text starts."""
+    """(line, shingle) of every different shingle, in order within each line; text starts.
+
+    With ``counts``, shingles start with their rarity, so that the rarest come first.
+    """
     line, token, first = _shingles_of(data, ends)
-    keys = (token, line) if counts is None else (token, counts[token & np.uint64(COUNTERS - 1)], line)
-    order = np.lexsort(keys)
+    if counts is not None:
+        rarity = (4 * np.log2(np.maximum(counts, 1))).astype(np.uint64) << np.uint64(64 - _RARITY_BITS)
+        token = rarity[token & np.uint64(COUNTERS - 1)] | (token >> np.uint64(_RARITY_BITS))
+    # Lines are in order already; few of them fit in a slice, which makes the second sort cheap.
+    dense = np.cumsum(np.diff(line, prepend=line[:1]) != 0)
+    order = np.argsort(token)
+    order = order[np.argsort(dense[order].astype(np.min_scalar_type(len(data) // (2 * WORDS - 1))), kind="stable")]
     line, token = line[order], token[order]
     new = np.ones(len(token), bool)
     new[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
@@ -176,12 +193,13 @@ def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     """
     lines = _index(df, key, text, shingle_counts(df, text)).where("id is not null")
     firsts = lines.groupBy("same").agg(F.min(F.struct("id", "line", "size", "prefix")).alias("first"))
-    tokens = firsts.select("first.id", "first.line", "first.size", F.posexplode("first.prefix").alias("place", "token"))
+    # Shuffled rows take less room where the token, which doesn't compress, stands next to the id.
+    tokens = firsts.select("first.id", "first.line", "first.size", F.posexplode("first.prefix").alias("place", "token")
+                           ).select("token", "id", "line", "size", "place")
     # Every line has a shingle in place 0; of the others, only shared ones are of use.
-    places = stored(tokens.repartition("token").select(
-        "*", F.count("*").over(W.partitionBy("token")).alias("n"),
-        F.min(F.struct("id", "line", "place")).over(W.partitionBy("token", "size")).alias("lead"),
-    ).where("n > 1 or place = 0"), "lines")
+    counted = tokens.repartition("token").withColumn("n", F.count("*").over(W.partitionBy("token")))
+    places = stored(counted.where("n > 1 or place = 0").withColumn(
+        "lead", F.min(F.struct("id", "line", "place")).over(W.partitionBy("token", "size"))), "lines")
     shared = places.where("n > 1").drop("n")
     wanted = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("wanted"))
     # A left join here and in ``dedup_lines`` lets both read one shuffle of the texts.

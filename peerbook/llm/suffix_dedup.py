@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerbook.llm.common import byte_slices, cut, read_table
-from peerbook.llm.line_dedup import _BACK, _BYTES, _STEP, _mix, _powers
+from peerbook.llm.line_dedup import _mix
 
 LENGTH = 200            # a string this long may occur once
 GRAM = 64               # length of an anchor's own string
@@ -31,6 +31,16 @@ ENTRY = LENGTH + SPAN + 2
 PER_TASK = 40_000       # entries that a merge gets, about
 _SLICE = 500_000
 _RUN = 100_000
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2 ** 64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 def _slide(least, values: np.ndarray, width: int) -> np.ndarray:
