@@ -4,7 +4,8 @@ An exact set-similarity join: a line is the set of its five-word shingles, and l
 a Jaccard similarity of 0.8 or more match.  Shingles are ordered by how rare they are, so
 two such lines must share one of their first few.  Lines are joined on those,
 pairs that can't reach the similarity by their lengths and positions are left out, and
-the others are verified on the whole sets.  Lines under five words aren't judged.
+the others are verified on the whole sets.  A line of one to four words is a single shingle,
+so it matches lines of the same words only.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ WORDS = 5
 NUM, DEN = 4, 5
 COUNTERS = 1 << 17
 _SLICE = 500_000
-_JUDGED = r"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (WORDS - 1)
+_JUDGED = r"[^ \t-\r]"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: The top bits of an ordered shingle tell how common it is, in steps of a quarter octave.
 _RARITY_BITS = 7
@@ -75,12 +76,20 @@ def _words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _shingles_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Line number and hash of every shingle, in text order; each text's first line number."""
     hashes, line, first = _words_of(data, ends)
-    n = max(0, len(hashes) - WORDS + 1)
-    whole = line[:n] == line[WORDS - 1:WORDS - 1 + n]
+    hashes = np.concatenate([hashes, np.zeros(WORDS - 1, np.uint64)])
+    after = np.concatenate([line, np.full(WORDS - 1, -1)])
+    n = len(line)
+    whole = after[WORDS - 1:] == line
     token = np.zeros(n, np.uint64)
     for i in range(WORDS):
         token = token * _STEP + hashes[i:i + n]
-    return line[:n][whole], _mix(token[whole]), first
+    # Lines with fewer words: all that they have, as if followed by empty ones.
+    short = np.flatnonzero(~whole & (np.diff(line, prepend=-1) != 0))
+    token[short] = 0
+    for i in range(WORDS):
+        token[short] = token[short] * _STEP + np.where(after[short + i] == line[short], hashes[short + i], np.uint64(0))
+    whole[short] = True
+    return line[whole], _mix(token[whole]), first
 
 
 def _sets_of(data: np.ndarray, ends: np.ndarray, counts: np.ndarray | None = None):
@@ -92,10 +101,10 @@ def _sets_of(data: np.ndarray, ends: np.ndarray, counts: np.ndarray | None = Non
     if counts is not None:
         rarity = (4 * np.log2(np.maximum(counts, 1))).astype(np.uint64) << np.uint64(64 - _RARITY_BITS)
         token = rarity[token & np.uint64(COUNTERS - 1)] | (token >> np.uint64(_RARITY_BITS))
-    # Lines are in order already; few of them fit in a slice, which makes the second sort cheap.
+    # Lines are in order already; few of them are in a slice, which makes the second sort cheap.
     dense = np.cumsum(np.diff(line, prepend=line[:1]) != 0)
     order = np.argsort(token)
-    order = order[np.argsort(dense[order].astype(np.min_scalar_type(len(data) // (2 * WORDS - 1))), kind="stable")]
+    order = order[np.argsort(dense[order].astype(np.min_scalar_type(dense.max(initial=0))), kind="stable")]
     line, token = line[order], token[order]
     new = np.ones(len(token), bool)
     new[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
@@ -186,7 +195,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, line) of every line of five words or more that matches no earlier one.
+    """(id, line) of every line with a word that matches no earlier one.
 
     Lines are in order of key and line number.  Of equal shingle sets only the first goes
     on.  A line goes if a similar one came before it, whether that one itself stays or not.
@@ -234,7 +243,7 @@ def first_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take repeated lines out of every text and add ``n_lines`` and ``n_removed``.
 
-    A text that loses all its lines becomes empty.  Null texts stay null, with no lines, and
+    Lines without a word stay.  A text that loses all its lines becomes empty.  Null texts stay null, with no lines, and
     texts without a key stay whole.  Rows that share a key keep a line number if one of them does.
     """
     firsts = first_lines(df, key, text).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_first"))

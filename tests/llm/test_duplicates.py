@@ -36,7 +36,7 @@ def test_repeated_lines(documents, texts, nothing):
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
             ws = re.findall(r"[^\x20\x09-\x0D]+", line)
-            own = set(zip(*[ws[k:] for k in range(5)]))
+            own = set(zip(*[ws[k:] for k in range(5)])) or {tuple(ws)} - {()}
             near = {j for s in own for j in by_shingle[s]}
             if any(len(own & earlier[j]) >= 0.8 * len(own | earlier[j]) for j in near):
                 gone.add((i, n))
@@ -50,6 +50,16 @@ def test_repeated_lines(documents, texts, nothing):
     assert out.columns[:5] == documents.columns and line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    # Made-up lines.
+    rows = [(1, "Read more\nRead more now\n\nHome"), (2, "Home\n Read  more \n\nmore Read\none two three four"),
+            (3, "one two three four\none two three four five\nHome"), (4, "Home")]
+    out = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in out} == {
+        1: (rows[0][1], 4, 0), 2: ("\nmore Read\none two three four", 5, 2), 3: ("one two three four five", 3, 2),
+        4: ("", 1, 1)}
+
+
 def test_repeated_strings(documents, texts, nothing):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
