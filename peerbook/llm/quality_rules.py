@@ -5,7 +5,10 @@ stratum on labelled texts: a cutoff is certified only if an exact binomial bound
 that the rule rejects at most ``RISK`` of the good texts, at an error level divided by
 the number of strata and rules tested (Bonferroni).  Within one rule the candidates are
 tested from the most lenient on, up to the first that fails, which needs no further
-correction.  Strata with too few good labels certify nothing and so reject nothing.
+correction.  Strata with too few good labels to certify anything alone are tested as one
+pool; the guarantee then holds for the good texts of the pool together, in the mix that its
+labels have.  A pool that is still too small has no cutoffs, nor has a stratum without any
+good label: only the base checks reject texts there.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from peerbook.llm.common import cut, read_table, words
 
-RISK = 0.005        # share of good texts that one rule may reject
+RISK = 0.02         # share of good texts that one rule may reject; 286 labels can certify it in 4 strata
 ERROR = 0.05        # chance that any certified cutoff breaks its promise
 #: Rules by name: the measure per thousand, and its candidate cutoffs, most lenient first.
 LADDER = [900, 800, 700, 600, 500, 400, 300, 250, 200, 150, 120, 100, 80, 60, 50, 40, 30, 20, 15, 10]
@@ -97,23 +100,30 @@ def _chance_of_at_most(k: Column, n: Column, p: float) -> Column:
 
 def certified_cutoffs(good: DataFrame, stratum: str, risk: float = RISK,
                       error: float = ERROR) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest certified cutoff of each rule and stratum.
+    """(stratum, rule, cutoff, pooled): the strictest certified cutoff of each rule and stratum.
 
     ``good`` holds the measures of labelled good texts.  All candidates are counted in
-    one aggregation; its result has a row per stratum and rule.
+    one aggregation; its result has a row per stratum.  Which strata are ``pooled`` depends on
+    their numbers of texts alone, so it doesn't favour any cutoff.
     """
     counts = good.groupBy(F.col(stratum).alias("stratum")).agg(
         F.count("*").alias("n"),
         *[F.count_if(F.expr(m) > c).alias(f"{name}_{c}") for name, m in RULES.items() for c in LADDER])
+    # Fewer texts than this can't certify a cutoff, even if none of them exceeds it.
+    least = F.log(error / (len(RULES) * F.count("*").over(W.partitionBy()))) / F.log1p(F.lit(-risk))
+    groups = counts.withColumn("pooled", F.col("n") < least).groupBy(
+        "pooled", F.when(~F.col("pooled"), F.col("stratum")).alias("alone")).agg(
+        F.collect_list("stratum").alias("strata"),
+        *[F.sum(c).alias(c) for c in counts.columns if c != "stratum"])
     tested = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(-c).alias("order"),
                                 F.col(f"{name}_{c}").alias("k")) for name in RULES for c in LADDER])
-    strata = F.count("*").over(W.partitionBy("rule", "order"))
-    level = error / (strata * len(RULES))
+    level = error / (F.count("*").over(W.partitionBy("rule", "order")) * len(RULES))
     passed = _chance_of_at_most(F.col("k"), F.col("n"), risk) <= F.col("level")
-    so_far = W.partitionBy("stratum", "rule").orderBy("order")
-    return (counts.select("stratum", "n", F.explode(tested).alias("t")).select("stratum", "n", "t.*")
+    so_far = W.partitionBy("strata", "rule").orderBy("order")
+    return (groups.select("strata", "pooled", "n", F.explode(tested).alias("t")).select("strata", "pooled", "n", "t.*")
             .withColumn("level", level).withColumn("passed", F.min(passed).over(so_far))
-            .where("passed").groupBy("stratum", "rule").agg((-F.max("order")).alias("cutoff")))
+            .where("passed").groupBy("strata", "pooled", "rule").agg((-F.max("order")).alias("cutoff"))
+            .select(F.explode("strata").alias("stratum"), "rule", "cutoff", "pooled"))
 
 
 def apply_rules(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
@@ -121,7 +131,7 @@ def apply_rules(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
     """Add ``base_failed`` and ``kept`` to every row of ``measured``, a result of ``measures``.
 
     ``labels`` has ``key`` and ``quality`` (1: good).  A text is kept unless it fails the
-    base checks or exceeds a certified cutoff of its stratum.  A null stratum is one of
+    base checks or exceeds a certified cutoff of its stratum or pool.  A null stratum is one of
     its own.  Without labels only the base checks decide.
     """
     good = labels.where("quality = 1").select(F.col(key).alias("_key")).distinct()
@@ -141,7 +151,7 @@ def apply_rules(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures and verdict of every document, with cutoffs certified per language."""
+    """Measures and verdict of every document, with cutoffs certified per language, or for small ones together."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     # The texts are read once; what follows works on a few numbers per document.
     measured = cut(measures(docs).drop("text"))

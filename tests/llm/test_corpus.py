@@ -37,6 +37,22 @@ def test_binomial_bound_is_exact(spark):
         assert math.isclose(r.p, want, rel_tol=1e-9)
 
 
+def test_small_strata_are_certified_together(spark):
+    # Made-up measures; 5 of the 200 texts in "b" have 150 symbols per thousand characters.
+    sizes = {"a": 400, "b": 200, "c": 150}
+    rows = [(s, 150 if s == "b" and i < 5 else 0) for s, n in sizes.items() for i in range(n)]
+    good = spark.createDataFrame(rows, "s string, n_symbols long").select(
+        "*", *[F.lit(1000).alias(c) for c in ("word_chars", "n_lines", "n_words")],
+        *[F.lit(0).alias(c) for c in ("n_dup_lines", "n_repeat_words", "n_upper")])
+
+    def cutoffs(df):
+        return {(r.stratum, r.pooled): r.cutoff
+                for r in quality_rules.certified_cutoffs(df, "s").where("rule = 'symbols'").collect()}
+
+    assert cutoffs(good) == {("a", False): 10, ("b", True): 150, ("c", True): 150}
+    assert cutoffs(good.where("s != 'b'")) == {("a", False): 10}
+
+
 def test_languages(spark, documents, nothing):
     # Made-up languages of few syllables.
     r = np.random.default_rng(1)
