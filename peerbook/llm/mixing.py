@@ -18,7 +18,7 @@ from peerbook.llm.common import cut, read_table, words
 
 SAMPLE = 10_000     # about so many labelled texts are learned from
 FEATURES = 1 << 15
-GRID = 50           # probabilities are rounded to this part
+GRID = 50           # documents share a rate if their probabilities are equal when rounded to this part
 STEPS = 40
 NEAR = 1e-3         # stop at this distance from the targets, as a part of all tokens
 #: Weights of the labelled classes in a training corpus.
@@ -55,24 +55,28 @@ def learn_domains(labelled: DataFrame, text: str = "text", domain: str = "domain
 
 
 def memberships(df: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (words) and ``membership``, the rounded probability of each domain."""
+    """Add ``n_tokens`` (words) and ``membership``, the probability of each domain."""
     n = F.size(words(F.col(text))).cast("long")
     if model.model is None:
         return df.select("*", n.alias("n_tokens"), F.array(*[F.lit(1.0) for _ in model.domains]).alias("membership"))
     scored = model.model.transform(_features(df, text))
-    rounded = F.transform(vector_to_array("probability"), lambda p: F.round(p * GRID) / GRID)
     return scored.select(*[F.col(f"`{c}`") for c in df.columns], F.size("_words").cast("long").alias("n_tokens"),
-                         rounded.alias("membership"))
+                         vector_to_array("probability").alias("membership"))
 
 
-def _rate(steps: list[np.ndarray], most: float) -> Column:
-    """A document's rate after all steps so far: one, moved along its memberships each time."""
+def _cell() -> Column:
+    """A document's rounded memberships: those with equal ones share a rate."""
+    return F.transform("membership", lambda p: F.round(p * GRID) / GRID)
+
+
+def _rate(cell: Column, steps: list[np.ndarray], most: float) -> Column:
+    """A cell's rate after all steps so far: one, moved along its memberships each time."""
     start = F.lit(min(1.0, most))
     if not steps:
         return start
 
     def move(rate: Column, step: Column) -> Column:
-        moved = rate - sum(F.col("membership")[k] * step[k] for k in range(len(steps[0])))
+        moved = rate - sum(cell[k] * step[k] for k in range(len(steps[0])))
         return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), moved))
 
     return F.aggregate(F.array(*[F.lit(step) for step in steps]), start, move)
@@ -82,30 +86,32 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most: float = 20.0) -> Co
     """Rates from 0 to ``most`` whose expected domain tokens fit ``targets`` by least squares.
 
     Each step takes one aggregation of the expected tokens at the present rates.  A step
-    moves a document by its memberships alone, so documents with equal (rounded) ones share
-    a rate, and the sums run over one row for each different membership.
+    moves a document by its rounded memberships alone, so documents with equal ones share a
+    rate, and the sums run over one row for each such cell.  The tokens that a cell gives to
+    each domain are summed from the exact memberships.
     """
     k = len(targets)
-    cells = cut(members.groupBy("membership").agg(F.sum("n_tokens").alias("n")))
+    cells = cut(members.groupBy(_cell().alias("cell")).agg(
+        *[F.sum(F.col("n_tokens") * F.col("membership")[i]).alias(f"n{i}") for i in range(k)]))
 
     def totals(*columns: Column) -> np.ndarray:
-        row = cells.agg(*[F.coalesce(F.sum(F.col("n") * c), F.lit(0.0)) for c in columns]).first()
+        row = cells.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in columns]).first()
         return np.array(row, float)
 
-    p = [F.col("membership")[i] for i in range(k)]
-    gram = totals(*[a * b for a in p for b in p]).reshape(k, k)
+    tokens = [F.col(f"n{i}") for i in range(k)]
+    gram = totals(*[n * F.col("cell")[j] for n in tokens for j in range(k)]).reshape(k, k)
     inverse = np.linalg.pinv(gram, rcond=1e-6)
     steps: list[np.ndarray] = []
     last = np.full(k, np.inf)
     for _ in range(STEPS):
-        rate = _rate(steps, most)
-        off = totals(*[rate * a for a in p]) - targets
+        rate = _rate(F.col("cell"), steps, most)
+        off = totals(*[rate * n for n in tokens]) - targets
         # Done when near the targets, or when limits on the rates keep it from coming nearer.
         if min(np.abs(off).sum(), 10 * np.abs(off - last).sum()) <= NEAR * max(1.0, targets.sum()):
             break
         last = off
         steps.append(inverse @ off)
-    return _rate(steps, most)
+    return F.transform(F.array(_cell()), lambda cell: _rate(cell, steps, most))[0]
 
 
 def copies(rate: Column, key: Column) -> Column:

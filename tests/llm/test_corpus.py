@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from peerbook.llm import (
@@ -77,6 +78,20 @@ def test_mixing_meets_targets(spark, nothing):
     assert mixing.mix(nothing, nothing.withColumn("domain", F.col("lang")), {}, most=1.0).count() == 0
 
 
+def test_small_memberships_count_in_the_mix(spark):
+    # Made-up texts; two of the 300 good ones are labelled as bad, so all seem slightly bad.
+    rows = [(i, "good plain words here" if i % 4 else "bad odd things there") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = docs.withColumn("domain", F.when(F.expr("doc_id % 4 = 0 or doc_id in (1, 2)"), "bad").otherwise("good"))
+    model = mixing.learn_domains(labelled)
+    exact = model.model.transform(mixing._features(docs, "text")).select(
+        "doc_id", vector_to_array("probability")[model.domains.index("bad")].alias("bad"))
+    assert 0.002 < exact.where("doc_id % 4 > 0").agg(F.max("bad")).first()[0] < 0.01
+    out = mixing.mix(docs, labelled, {"good": 0.98, "bad": 0.02}, most=20.0).join(exact, "doc_id")
+    bad, total = out.agg(F.sum(F.expr("n_tokens * rate * bad")), F.sum(F.expr("n_tokens * rate"))).first()
+    assert abs(bad / total - 0.02) < 0.001
+
+
 def test_packing_keeps_every_token(documents, texts, nothing):
     from tokenizers import Tokenizer
 
