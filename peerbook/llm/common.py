@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,12 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _shared(spark: SparkSession) -> str:
     """The folder the session names in ``spark.checkpoint.dir``, which all executors reach.
 
-    Only a session without one (a local trial) gets a temporary folder.
+    Only a session that runs in one process gets a temporary folder if it names none.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                            or tempfile.mkdtemp(prefix="peerbook-checkpoint-"))
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="peerbook-checkpoint-"))
     return spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
