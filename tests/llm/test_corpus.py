@@ -159,3 +159,17 @@ def test_vector_search(spark):
         best = sorted((-int(m[i] @ m[q]), i) for i in range(300) if i != q)[:10]
         assert [got[q, k + 1] for k in range(10)] == [(i, -s) for s, i in best]
     assert len(got) == 600 and vector_search.top_k(v.limit(0), v).count() == 0
+
+
+def test_rates_are_the_best_there_are():
+    r = np.random.default_rng(6)
+    tokens = r.dirichlet([5, 0.3, 0.05], 60) * r.integers(0, 1000, 60)[:, None]
+    for share, most in (([0.96, 0.03, 0.01], 20.0), ([0.2, 0.2, 0.6], 2.0), ([0.9, 0.1, 0.0], 1.0)):
+        targets = np.array(share) * tokens.sum()
+        slow = np.ones(60)  # plain descent, for very long
+        for _ in range(100_000):
+            slow = np.clip(slow - tokens @ (slow @ tokens - targets) / np.square(tokens).sum(), 0, most)
+        best = np.linalg.norm(slow @ tokens - targets)
+        rates = mixing.descend(tokens, targets, most)
+        assert rates.min() >= 0 and rates.max() <= most + 1e-9
+        assert np.linalg.norm(rates @ tokens - targets) <= best + 1e-4 * tokens.sum()
