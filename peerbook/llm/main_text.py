@@ -31,15 +31,25 @@ HIDDEN = {"button", "canvas", "datalist", "head", "iframe", "noscript", "object"
 CHROME = {"aside", "dialog", "footer", "menu", "nav"}
 ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar",
          "navigation", "search", "toolbar"}
-COMMENTS = re.compile(r"comment|disqus|\breplies\b|\brespond\b", re.I)
-OTHER = re.compile(r"(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|consent|cookies?|cta|footer|gdpr|"
-                   r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
-                   r"pagination|popup|promo|promoted|recommended|related|search|share|sharing|sidebar|signup|"
-                   r"social|sponsor|sponsored|subscribe|subscription|tags|teaser|toolbar|widget)($|[\s_-])", re.I)
+#: Words in class names and ids that tell what an element is for.
+COMMENTS = {"comment", "commentlist", "comments", "disqus", "replies", "respond"}
+OTHER = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent",
+         "cookie", "cookies", "cta", "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav",
+         "navbar", "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo",
+         "promoted", "recommended", "related", "search", "share", "sharing", "sidebar", "signup", "social",
+         "sponsor", "sponsored", "subscribe", "subscription", "tags", "teaser", "toolbar", "widget"}
+#: Words that go with those without changing what they say.
+PLACES = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global",
+          "icons", "inner", "item", "items", "left", "links", "list", "main", "page", "panel", "posts", "primary",
+          "right", "secondary", "section", "site", "slot", "stories", "top", "wrap", "wrapper"}
+PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 BODY = re.compile(r"article|content|entry|post|story", re.I)
+#: What may stand in a hidden element whose end tag can be left out; any other tag ends it.
+INSIDE = {"head": HIDDEN | {"base", "link", "meta"}, "select": {"hr", "optgroup", "option"},
+          "datalist": {"option"}, "title": set()}
 
 # What the classifier adds for (above 0) or against a block being content.
-IN_ARTICLE, IN_BODY, IN_CHROME = 4.0, 1.5, -5.0
+IN_ARTICLE, IN_BODY, IN_CHROME, MAYBE_CHROME = 4.0, 1.5, -5.0, -0.5
 PER_WORD, NO_WORDS, ALL_LINKS = 0.6, -0.8, -3.0
 # Cost of labelling apart: neighbours, a block and its element, an element and the one around it.
 NEXT, HELD, AROUND = 0.4, 0.6, 0.3
@@ -55,7 +65,7 @@ class _Blocks(HTMLParser):
         self.open = [("", 0, 0.0, False)]       # tag, element, evidence, whether that is final
         self.text: list[str] = []
         self.linked = self.links = 0
-        self.hidden: list[str] = []
+        self.hidden: list[tuple[str, list[str]]] = []  # hidden elements, and what is open in them
 
     def finish(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -65,9 +75,14 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.hidden or tag in HIDDEN:
-            if tag in HIDDEN:
-                self.hidden.append(tag)
+        while self.hidden and (tag not in INSIDE.get(self.hidden[-1][0], {tag})
+                               or self.hidden[-1][0] == "button" and tag in BREAKS | {"button"}):
+            self.hidden.pop()
+        if tag in HIDDEN:
+            self.hidden.append((tag, []))
+        if self.hidden:
+            if tag in BREAKS:
+                self.hidden[-1][1].append(tag)
             return
         if tag == "br":
             self.text.append(" ")
@@ -82,24 +97,35 @@ class _Blocks(HTMLParser):
     def _evidence(self, tag: str, attrs: dict) -> tuple[float, bool]:
         _, _, evidence, final = self.open[-1]
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        words = [{w.lower() for w in PARTS.findall(name)} for name in names.split()]
         role = (attrs.get("role") or "").lower()
         if final:
             return evidence, True
-        if tag in CHROME or role in ROLES or COMMENTS.search(names) or "hidden" in attrs:
+        if tag in CHROME or role in ROLES or "hidden" in attrs or any(w & COMMENTS for w in words):
             return IN_CHROME, True
-        if OTHER.search(names):
+        if any(w & OTHER and w <= OTHER | PLACES for w in words):
             return IN_CHROME, False
         if tag in ("article", "main") or role == "main":
             return IN_ARTICLE, False
         if tag in ("form", "header"):
             return IN_CHROME, False
+        if any(w & OTHER for w in words):  # as in "related-work": the text itself may outweigh this
+            return evidence + MAYBE_CHROME, False
         return (IN_BODY if not evidence and BODY.search(names) else evidence), False
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
+        while self.hidden:
+            element, inside = self.hidden[-1]
+            if tag in inside:
+                while inside.pop() != tag:
+                    pass
+                return
+            if tag == element:
                 self.hidden.pop()
-            return
+                return
+            if not any(tag == h or tag in i for h, i in self.hidden[:-1]) and not any(tag == o[0] for o in self.open):
+                return
+            self.hidden.pop()  # the end of an element around it ends it too
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BREAKS:

@@ -146,6 +146,32 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_of_careless_pages():
+    text = "Words of an article that goes on for a while, so that nobody takes it for a label."
+    for page in (f"<html><head><title>No</title><meta charset=utf-8><body><p>{text}</p>",
+                 f"<head><title>No</title><p>{text}</p>",
+                 f"<div><select><option>No<option>No</div><p>{text}</p>", f"<select><option>No<p>{text}</p>",
+                 f"<div><noscript><div>No</div></div><p>{text}</p>", f"<button>No<p>{text}</p>",
+                 f'<article class="post header-image"><p>{text}</p></article>',
+                 f'<div class="related-work"><p>{text}</p></div>', f'<div class="commentary"><p>{text}</p></div>',
+                 f'<p>{text}</p><div class="siteHeader"><p>{text}</p></div><div id="related-posts"><p>{text}</p></div>'):
+        assert main_text.main_text(page) == text, page
+
+
+def test_labels_are_those_of_the_least_cut():
+    r = np.random.default_rng(8)
+    for _ in range(60):
+        n = 7
+        edges = [(int(a), int(b), *r.integers(0, 9, 2).astype(float)) for a, b in r.integers(0, n, (14, 2)) if a != b]
+
+        def cost(side, edges=edges):
+            return sum(there * (side[a] and not side[b]) + back * (side[b] and not side[a]) for a, b, there, back in edges)
+
+        least = min(cost([True, *(x >> i & 1 for i in range(n - 2)), False]) for x in range(1 << (n - 2)))
+        side = main_text.source_side(n, edges, 0, n - 1)
+        assert side[0] and not side[-1] and cost(side) == least
+
+
 def test_vector_search(spark):
     r = np.random.default_rng(2)
     vectors = r.normal(0, 0.3, (300, 8)).tolist()
