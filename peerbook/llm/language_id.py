@@ -66,44 +66,49 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class LanguageFilter:
-    """The learned filter: a mask per slot, and the languages by bit, most common first."""
+    """The learned filter: masks per slot, and the languages by bit, most common first.
+
+    Every 64 languages have a mask of their own.
+    """
 
     def __init__(self, profiles: dict[str, np.ndarray]) -> None:
         self.languages = list(profiles)
-        self.masks = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << max(1, len(profiles))) - 1))
-        for bit, grams in enumerate(profiles.values()):
-            for slots in _slots(grams.astype(np.uint32)):
-                self.masks[slots] |= self.masks.dtype.type(1 << bit)
-        fill = [np.mean(self.masks >> self.masks.dtype.type(b) & self.masks.dtype.type(1))
-                for b in range(len(profiles))]
-        self.by_chance = np.square(fill)
+        self.masks, self.by_chance = [], []
+        for at in range(0, len(profiles), 64):
+            some = list(profiles.values())[at:at + 64]
+            mask = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(some)) - 1))
+            for bit, grams in enumerate(some):
+                for slots in _slots(grams.astype(np.uint32)):
+                    mask[slots] |= mask.dtype.type(1 << bit)
+            self.masks.append(mask)
+            self.by_chance += [np.mean(mask >> mask.dtype.type(b) & mask.dtype.type(1)) ** 2 for b in range(len(some))]
 
     def scores(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per text and language, the n-grams found beyond those expected by chance."""
         grams, counts = _ngrams(data, ends)
         first, second = _slots(grams)
-        found = self.masks[first] & self.masks[second]
-        found[~counts] = 0
 
         def totals(values: np.ndarray) -> np.ndarray:
             sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
             return np.diff(sums[np.concatenate([[0], ends])])
 
-        n, one = totals(counts), self.masks.dtype.type(1)
-        hits = [totals(found >> self.masks.dtype.type(b) & one) for b in range(len(self.languages))]
-        return np.stack([np.maximum(0, (h - p * n) / (1 - p))
-                         for h, p in zip(hits, self.by_chance)], 1)
+        n, hits = totals(counts), []
+        for at, mask in enumerate(self.masks):
+            found, one = mask[first] & mask[second], mask.dtype.type(1)
+            found[~counts] = 0
+            hits += [totals(found >> mask.dtype.type(b) & one) for b in range(min(64, len(self.languages) - 64 * at))]
+        return np.stack([np.maximum(0, (h - p * n) / (1 - p)) for h, p in zip(hits, self.by_chance)], 1)
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
           sample: int = SAMPLE) -> LanguageFilter:
-    """Learn a filter for up to 64 languages from rows with a text and a non-null language.
+    """Learn a filter for all languages of the rows with a text and a non-null language.
 
     Learns from about ``sample`` texts of each language, picked by a hash of the text, so
     what reaches the driver is bounded by the number of languages times ``PROFILE``.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).take(64)}
+    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).collect()}
     if not sizes:
         return LanguageFilter({})
     rate = F.coalesce(*[F.when(F.col(lang) == k, F.lit(sample / n)) for k, n in sizes.items()], F.lit(0.0))

@@ -7,39 +7,56 @@ the dimensions can skip most files by their minimum and maximum values.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from peerbook.llm.common import read_table
+from peerbook.llm.common import cut, read_table
 
 SHARDS = 40
 BITS = 4      # levels per dimension: 2 ** BITS
 PARTS = 256   # parts that the rows of one curve position are numbered in
 
 
-def _sortable(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: a text's first seven bytes, or the value."""
-    if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(df: DataFrame, name: str, shares: list[float]) -> list[str]:
+    """The values of a text column below which these shares of its rows lie.
+
+    Different values are counted, dealt in order to many parts and numbered within each, so
+    whole texts are compared and no task orders them all.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    parts = cut(counts.repartitionByRange("value")).withColumn("part", F.spark_partition_id())
+    sizes = parts.groupBy("part").agg(F.sum("n").alias("m"))  # one row for each part
+    before = sizes.select("part", (F.sum("m").over(W.orderBy("part")) - F.col("m")).alias("before"),
+                          F.sum("m").over(W.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(W.partitionBy("part").orderBy("value"))
+    ranked = parts.join(F.broadcast(before), "part").withColumn("upto", upto)
+    reached = [(F.col("upto") >= s * F.col("total")) & (F.col("upto") - F.col("n") < s * F.col("total")) for s in shares]
+    return [r[0] for r in ranked.where(reduce(or_, reached)).select("value").collect()]
 
 
 def quantised(df: DataFrame, dims: list[str], bits: int = BITS) -> list[Column]:
     """Each dimension as a level from 0 to 2 ** bits - 1, cut at its own quantiles.
 
-    Nulls take level 0.  The quantiles are a few numbers per dimension, whatever the
+    Nulls take level 0.  The quantiles are a few values per dimension, whatever the
     number of rows.
     """
     shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    cuts = df.agg(*[F.percentile_approx(_sortable(df, d), shares, 10_000).alias(f"c{i}")
-                    for i, d in enumerate(dims)]).first()
-    return [F.coalesce(sum((_sortable(df, d) > F.lit(c)).cast("int") for c in sorted(set(cut or [])))
-                       if cut else F.lit(0), F.lit(0)).cast("int")
-            for d, cut in zip(dims, cuts)]
+    text = {d for d in dims if dict(df.dtypes)[d] == "string"}
+    numbers = [d for d in dims if d not in text]
+    found = df.agg(F.lit(0), *[F.percentile_approx(F.col(d).cast("double"), shares, 10_000) for d in numbers]).first()
+    cuts = dict(zip(numbers, found[1:])) | {d: _text_cuts(df, d, shares) for d in text}
+
+    def level(d: str) -> Column:
+        value = F.col(d) if d in text else F.col(d).cast("double")
+        above = [(value > F.lit(c)).cast("int") for c in sorted(set(cuts[d] or []))]
+        return F.coalesce(reduce(add, above, F.lit(0)), F.lit(0)).cast("int")
+
+    return [level(d) for d in dims]
 
 
 def curve_position(levels: list[int], bits: int) -> int:
@@ -89,8 +106,13 @@ def shard_by_curve(df: DataFrame, dims: list[str], key: str, shards: int = SHARD
     numbered inside small parts (a curve position and a hash of ``key``), and each
     part starts where the counts of the earlier ones end, so no task orders all rows,
     however many share one position.  Repeated keys are separate rows; nulls in a
-    dimension sort first; an empty table stays empty.
+    dimension sort first; an empty table stays empty.  Columns named ``shard`` or ``slot``
+    are replaced; they can't be dimensions or the key.
     """
+    clash = {"shard", "slot"} & {key, *dims}
+    if clash:
+        raise ValueError(f"rename {sorted(clash)} first; the result has columns of these names")
+    df = df.drop("shard", "slot")
     df = df.withColumn("_curve", hilbert_index(quantised(df, dims, bits), bits))
     df = df.withColumn("_part", F.pmod(F.xxhash64(F.col(key)), F.lit(PARTS)))
     sizes = df.groupBy("_curve", "_part").agg(F.count("*").alias("_n"))

@@ -67,6 +67,17 @@ def test_languages(spark, documents, nothing):
     assert language_id.identify(nothing, language_id.learn(nothing)).count() == 0
 
 
+def test_seventy_languages(spark):
+    # Made-up languages, each with syllables of its own.
+    r = np.random.default_rng(9)
+    letters = [c + v for c in "bcdfghjklmnpqrstvwxz" for v in "aeiou"]
+    own = {f"l{i}": r.choice(letters, 4, replace=False) for i in range(70)}
+    rows = [(" ".join("".join(r.choice(s, 3)) for _ in range(60)), lang) for lang, s in own.items() for _ in range(6)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    out = language_id.identify(df, language_id.learn(df)).collect()
+    assert len({x.lang_pred for x in out}) == 70 and sum(x.lang == x.lang_pred for x in out) >= 0.95 * len(out)
+
+
 def test_mixing_meets_targets(spark, nothing):
     rows = [(i, ("good plain words here " if i % 4 else "bad odd things there ") * (3 + i % 5)) for i in range(400)]
     docs = spark.createDataFrame([*rows, (400, None), (401, "")], "doc_id long, text string")
@@ -134,6 +145,14 @@ def test_shards_are_even_and_follow_the_curve(documents, nothing):
     assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for (_, p), (_, q) in zip(cells, cells[1:]))
 
 
+def test_texts_are_ordered_by_their_whole_value(spark):
+    rows = [(i, f"https://a.long.prefix/{i % 16:02}") for i in range(160)]
+    df = spark.createDataFrame([*rows, (999, None)], "doc_id long, source string")
+    level = sharding.quantised(df, ["source"])[0]
+    got = {(r.source, r.level) for r in df.select("source", level.alias("level")).collect()}
+    assert got == {(f"https://a.long.prefix/{i:02}", i) for i in range(16)} | {(None, 0)}
+
+
 def test_main_text():
     page = """<html><head><title>No</title><script>var a="<p>no</p>"</script></head><body class="has-sidebar">
       <header><a href="/">Home</a></header><nav><ul><li><a href="/a">Section</a></li></ul></nav>
