@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerbook import schemas
@@ -52,6 +52,21 @@ def merge_by_priority(source: DataFrame, target: DataFrame | None = None) -> Dat
     return merged.select(*cols)
 
 
+def priority_history(source: DataFrame, at: str) -> DataFrame:
+    """Each order's silver row after every value of ``at`` that has observations of it.
+
+    ``source`` is as for ``merge_by_priority``, with its batches in the order of ``at``; the
+    last row of an order is its row in silver.
+    """
+    cols = schemas.SILVER_COLUMNS
+    order = [-F.col("status_priority"), F.col("batch_id"), F.xxhash64(*[F.col(c) for c in cols])]
+    rows = source.where(F.col("order_number").isNotNull()).select(
+        F.col("order_number").alias("_order"), at, F.struct(*order, F.struct(*cols).alias("row")).alias("_best"))
+    daily = rows.groupBy("_order", at).agg(F.min("_best").alias("_best"))
+    so_far = F.min("_best").over(Window.partitionBy("_order").orderBy(at))
+    return daily.select(at, so_far.alias("_best")).select(at, "_best.row.*")
+
+
 # ---------------------------------------------------------------------------
 # Transaction fact: row hash
 # ---------------------------------------------------------------------------
@@ -80,6 +95,18 @@ def merge_by_row_hash(source: DataFrame, target: DataFrame | None, key: str = "o
     return j.select(*out)
 
 
+def last_by_row_hash(steps: DataFrame, key: str = "order_number", at: str = "last_updated",
+                     updated: Sequence[str] = HASH_UPDATED) -> DataFrame:
+    """What ``merge_by_row_hash`` leaves after merging ``steps`` one ``at`` after the other."""
+    before = F.lag("row_hash").over(Window.partitionBy(key).orderBy(at))
+    first = F.row_number().over(Window.partitionBy(key).orderBy(at)) == 1
+    marked = steps.withColumn("_changed", first | ~F.col("row_hash").eqNullSafe(before))
+    row = F.struct(*[c for c in steps.columns if c != key])
+    ends = marked.where("_changed").groupBy(key).agg(F.min_by(row, at).alias("_first"), F.max_by(row, at).alias("_last"))
+    return ends.select(*[F.col(c) if c == key else F.col(f"{'_last' if c in updated else '_first'}.{c}").alias(c)
+                         for c in steps.columns])
+
+
 # ---------------------------------------------------------------------------
 # Order table
 # ---------------------------------------------------------------------------
