@@ -11,6 +11,7 @@ Each stage is a pure DataFrame function plus a writer that stores it:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,9 +162,9 @@ def gold_transaction(silver: DataFrame, as_of_ms: int, existing_fact: DataFrame
     the order-grain rows aren't shuffled by a code that most of them share.
     """
     spark = silver.sparkSession
-    members = _stored(silver.select("trade_date", "asset", "fiat").distinct(), "star-members")
-    d_asset = _stored(dimensions.dim_asset(members, as_of_ms, prev_asset), "star-assets")
-    d_fiat = _stored(dimensions.dim_fiat(members, prev_fiat), "star-fiats")
+    members = stored(silver.select("trade_date", "asset", "fiat").distinct(), "star-members")
+    d_asset = stored(dimensions.dim_asset(members, as_of_ms, prev_asset), "star-assets")
+    d_fiat = stored(dimensions.dim_fiat(members, prev_fiat), "star-fiats")
     d_status = dimensions.dim_order_status(spark)
     rows = facts.transaction_rows(silver, d_asset, d_fiat, d_status, as_of_ms)
     return GoldTables(
@@ -174,9 +175,14 @@ def gold_transaction(silver: DataFrame, as_of_ms: int, existing_fact: DataFrame
 
 
 def write_gold_daily(spark: SparkSession, silver: DataFrame, gold_dir: str, as_of_ms: int,
-                     fmt: str = "parquet", publish_prefix: str | None = None) -> dict[str, str]:
-    """Build and write the daily star.  Dimensions are rewritten, keeping existing keys;
-    the fact replaces only the days it holds.  Ends without writing when silver has no dates."""
+                     fmt: str = "parquet", publish_prefix: str | None = None,
+                     since: dt.date | None = None) -> dict[str, str]:
+    """Build and write the daily star.
+
+    ``silver`` holds all orders from local day ``since`` on, or all there are.  Dimensions are
+    rewritten, keeping existing keys.  The fact's days from ``since`` on are replaced, and go
+    if all their orders moved away.  Ends without writing when silver has no dates.
+    """
     profile = quality.date_profile(silver).first()
     if profile is None or not profile["dated_orders"]:
         return {}
@@ -190,7 +196,19 @@ def write_gold_daily(spark: SparkSession, silver: DataFrame, gold_dir: str, as_o
     d_asset = spark.read.format(fmt).load(paths["dim_asset"])
     d_fiat = spark.read.format(fmt).load(paths["dim_fiat"])
     fact = facts.daily_fact(silver, d_asset, d_fiat, as_of_ms)
-    writers.partition_overwrite(fact, paths["fact_trades_daily"], writers.DAY_PARTITIONS, fmt)
+    old = _read_if_exists(spark, paths["fact_trades_daily"], fmt)
+    replaced = False
+    if old is not None:
+        gone = old.select("trade_date").distinct().join(
+            silver.select("trade_date").distinct(), "trade_date", "left_anti")
+        earlier = F.lit(False) if since is None else F.coalesce(F.col("trade_date") < F.lit(since), F.lit(False))
+        if not gone.where(~earlier).isEmpty():
+            # Overwriting by partition would leave the files of a day without orders.
+            fact = old.where(earlier).select(*fact.columns).unionByName(fact)
+            _overwrite_via_staging(spark, fact, paths["fact_trades_daily"], fmt, writers.DAY_PARTITIONS)
+            replaced = True
+    if not replaced:
+        writers.partition_overwrite(fact, paths["fact_trades_daily"], writers.DAY_PARTITIONS, fmt)
     writers.publish(spark, paths, publish_prefix, fmt)
     return paths
 
@@ -229,7 +247,7 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | Non
     return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder under the shared one, and read from there."""
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)

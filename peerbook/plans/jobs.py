@@ -118,11 +118,12 @@ def month_to_date_daily_fact(spark: SparkSession, data_dir: str,
 def gold_transaction_fact(spark: SparkSession, data_dir: str,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Order-grain fact with date, asset, fiat and status keys and a row hash."""
-    return batch.gold_transaction(silver_of(spark, data_dir), as_of_ms(as_of)).fact
+    return transaction_star(spark, data_dir, as_of).fact
 
 
 def transaction_star(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF):
-    return batch.gold_transaction(silver_of(spark, data_dir), as_of_ms(as_of))
+    """The transaction star's tables; silver is built once for all of them."""
+    return batch.gold_transaction(batch.stored(silver_of(spark, data_dir), "star-silver"), as_of_ms(as_of))
 
 
 # ---------------------------------------------------------------------------

@@ -134,9 +134,11 @@ def start_observation_alerts(landing: DataFrame, outbox_dir: str, checkpoint: st
                       parts["alert_text"].alias("alert_text"))
     return (frame.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, epoch: delivery.write_outbox(
-                df, epoch, outbox_dir, ["order_number", "batch_id"], "alert_text", sender)))
+                df, epoch, outbox_dir, OBSERVATION_ALERT_KEY, "alert_text", sender)))
 
 
+#: An order can have several events in one batch, each with its own status.
+OBSERVATION_ALERT_KEY = ["order_number", "batch_id", "op", "order_status"]
 OBSERVATION_ALERT_SCHEMA = ("order_number string, batch_id string, op string, prev_status string, "
                             "order_status string, alert_text string")
 

@@ -69,3 +69,16 @@ def test_replica_drops_last_order_and_ignores_tombstones(spark, scratch):
     left = changes_stream.read_replica(spark, path)
     assert left.columns == schemas.ORDER_COLUMNS
     assert [r.order_number for r in left.collect()] == ["2"]
+
+
+def test_a_day_that_loses_its_orders_leaves_the_daily_fact(spark, scratch):
+    gold = f"{scratch}/gold-{uuid.uuid4().hex}"
+
+    def build(rows, since=None):
+        silver = batch.silver_rows(batch.bronze_rows(_landing(spark, [(o, "2026-01-01T00-00-00", "COMPLETED", at) for o, at in rows])))
+        batch.write_gold_daily(spark, silver, gold, T0, since=since)
+        return {(r.day, r.total_orders) for r in spark.read.parquet(f"{gold}/fact_trades_daily").collect()}
+
+    assert build([("1", T0), ("2", T0 + DAY)]) == {(1, 1), (2, 1)}
+    assert build([("1", T0 + 2 * DAY), ("2", T0 + DAY)]) == {(3, 1), (2, 1)}
+    assert build([("1", T0 + 3 * DAY)], since=dt.date(2026, 1, 3)) == {(4, 1), (2, 1)}
