@@ -16,7 +16,8 @@ from peerbook.session import run_dir
 
 GROUP = ["asset", "fiat"]
 PART = 100_000      # rows in a part, about
-#: Purchases, sales and what they make, per sale.
+#: Running totals; a sum of two of them still keeps all eight decimals.
+WIDE = "decimal(36,8)"
 PROFIT = ["order_number", "trade_date", *GROUP, "quantity", "matched_quantity", "proceeds", "cost", "profit"]
 
 
@@ -49,15 +50,14 @@ def _with_earlier(parts: DataFrame, keys: list[str], summary: dict[str, Column],
 def unit_ranges(orders: DataFrame, part: int = PART) -> DataFrame:
     """Add the units each order covers, ``start`` to ``stop``, and ``paid``, the prices before it."""
     keys, order = [*GROUP, "trade_type"], ["trade_time", "order_number"]
-    wide = "decimal(38,8)"
     placed = _with_earlier(_in_parts(orders, [*keys, *order], part), keys,
-                           {"_units": F.sum("quantity").cast(wide), "_paid": F.sum("total_price").cast(wide)}, F.sum)
+                           {"_units": F.sum("quantity").cast(WIDE), "_paid": F.sum("total_price").cast(WIDE)}, F.sum)
     here = Window.partitionBy(*keys, "part").orderBy(*order)
-    stop, paid = [(F.coalesce(before, F.lit(0)) + F.sum(c).over(here)).cast(wide)
+    stop, paid = [(F.coalesce(F.col(before).cast(WIDE), F.lit(0)) + F.sum(c).over(here)).cast(WIDE)
                   for before, c in (("_units", "quantity"), ("_paid", "total_price"))]
     return placed.withColumns({"stop": stop, "_upto": paid}).select(
-        *orders.columns, (F.col("stop") - F.col("quantity")).cast(wide).alias("start"), "stop",
-        (F.col("_upto") - F.col("total_price")).cast(wide).alias("paid"))
+        *orders.columns, (F.col("stop") - F.col("quantity")).cast(WIDE).alias("start"), "stop",
+        (F.col("_upto") - F.col("total_price")).cast(WIDE).alias("paid"))
 
 
 def first_in_first_out(orders: DataFrame, part: int = PART) -> DataFrame:

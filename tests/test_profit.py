@@ -30,7 +30,7 @@ def test_sales_take_the_oldest_purchases(spark, scratch):
     start = dt.datetime(2026, 1, 1)
     orders = [(f"{i:04}", None, r.choice(["USDT", None]), r.choice(["VND", "USD"]), r.choice(["BUY", "SELL"]),
                r.choice([None, start + dt.timedelta(hours=r.randrange(99))]), Decimal(r.randrange(1, 10 ** 9)) / 100,
-               Decimal(r.randrange(1, 10 ** 6)) / 1000) for i in range(300)]
+               Decimal(r.randrange(1, 10 ** 11)) / 10 ** 8) for i in range(300)]
     orders += [("x1", None, "BTC", "VND", "SELL", start, Decimal(5), Decimal(1)),   # nothing was bought
                ("y1", None, "AXS", "VND", "SELL", start, Decimal(9), Decimal(3)), ("y2", None, "AXS", "VND", "BUY", None, Decimal(4), Decimal(2))]
     df = spark.createDataFrame(orders, "order_number string, trade_date date, asset string, fiat string, trade_type string, "
