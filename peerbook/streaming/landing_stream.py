@@ -1,4 +1,4 @@
-"""Streams over landing batch files: bronze ingest, observation alerts, order upserts.
+"""Streams over landing batch files: bronze ingest and observation alerts.
 
 * ``start_bronze_ingest``: each micro-batch of landing files is one bronze
   load (one row per order and batch), appended by day; consumed files can
@@ -6,10 +6,6 @@
 * ``start_observation_alerts``: per-order state (``applyInPandasWithState``)
   turns observations into ``c``/``u`` events across micro-batches and
   renders one alert each.
-* ``start_order_upsert``: keeps, per order, the first accepted row and the
-  last accepted status with their sequences, so batches arriving late are
-  ordered by their batch id, not by arrival; the table after any prefix of
-  input equals the batch upsert over the same rows.
 """
 
 from __future__ import annotations
@@ -17,17 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from peerbook import schemas
 from peerbook.functions import status as status_fn
 from peerbook.functions import timecols
-from peerbook.operators import alerts, changes, merge
+from peerbook.operators import alerts
 from peerbook.plans import batch as batch_plan
-from peerbook.session import path_exists, run_dir
 from peerbook.sources import writers
 from peerbook.streaming import delivery
 
@@ -41,23 +36,42 @@ def start_bronze_ingest(landing: DataFrame, bronze_path: str, checkpoint: str,
                         zone: str = timecols.BUSINESS_ZONE):
     """Append each micro-batch of landing files to bronze as one load.
 
-    De-duplication is within (batch_id, order_number), so files of one
-    batch that straddle two micro-batches would keep a row each; landing
-    writes a batch's files together, and the file source takes whole
-    listings, so a batch lands in one micro-batch.
+    Each load writes its rows to a folder of its own, by day, and lists its batches.  If
+    more files of a batch arrive later, the load that takes them stores the whole batch
+    anew, and readers pass over the older copy.  A load that runs again after a stop
+    replaces its own folders and reads only those of loads before it.
     """
     def load(df: DataFrame, epoch_id: int) -> None:
-        rows = batch_plan.bronze_rows(df, zone)
-        # A replayed micro-batch rewrites its own folder instead of appending twice.
-        (rows.write.mode("overwrite").partitionBy(*writers.DAY_PARTITIONS)
-             .parquet(f"{bronze_path}/_epoch={epoch_id}"))
+        spark, mine = df.sparkSession, f"{bronze_path}/batches/epoch={epoch_id}"
+        df.select("batch_id").distinct().write.mode("overwrite").parquet(mine)
+        begun = _last_loads(spark, bronze_path, epoch_id).join(
+            spark.read.schema("batch_id string").parquet(mine), "batch_id", "left_semi")
+        loads = [r.epoch for r in begun.select("epoch").distinct().collect()]   # seldom any
+        if loads:
+            earlier = _loaded_rows(spark, bronze_path).where(F.col("epoch").isin(loads))
+            df = df.unionByName(earlier.join(begun, ["batch_id", "epoch"], "left_semi").select(*df.columns))
+        (batch_plan.bronze_rows(df, zone).write.mode("overwrite").partitionBy(*writers.DAY_PARTITIONS)
+         .parquet(f"{bronze_path}/rows/epoch={epoch_id}"))
 
     return landing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
 
 
-def read_stream_bronze(spark, bronze_path: str) -> DataFrame:
-    return spark.read.schema(schemas.BRONZE).option("basePath", bronze_path) \
-        .parquet(f"{bronze_path}/_epoch=*").select(*schemas.BRONZE.fieldNames())
+def _loaded_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    return spark.read.schema(StructType([*schemas.BRONZE, StructField("epoch", LongType())])).parquet(f"{bronze_path}/rows")
+
+
+def _last_loads(spark: SparkSession, bronze_path: str, before: int | None = None) -> DataFrame:
+    """Per batch, the last load (``epoch``) that stored it, of all loads or of those before one."""
+    listed = spark.read.schema("batch_id string, epoch long").parquet(f"{bronze_path}/batches")
+    if before is not None:
+        listed = listed.where(F.col("epoch") < before)
+    return listed.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+
+
+def read_stream_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Bronze as the stream left it: each batch from the last load that stored it."""
+    return (_loaded_rows(spark, bronze_path).join(_last_loads(spark, bronze_path), ["batch_id", "epoch"], "left_semi")
+            .select(*schemas.BRONZE.fieldNames()))
 
 
 # ---------------------------------------------------------------------------
@@ -141,96 +155,3 @@ def start_observation_alerts(landing: DataFrame, outbox_dir: str, checkpoint: st
 OBSERVATION_ALERT_KEY = ["order_number", "batch_id", "op", "order_status"]
 OBSERVATION_ALERT_SCHEMA = ("order_number string, batch_id string, op string, prev_status string, "
                             "order_status string, alert_text string")
-
-
-# ---------------------------------------------------------------------------
-# Order-table upsert
-# ---------------------------------------------------------------------------
-
-STATE_COLUMNS = schemas.ORDER_COLUMNS + ["_first_seq", "_last_seq", "_last_status", "_stored"]
-
-
-def _seq_struct() -> F.Column:
-    """Arrival sequence of an accepted row; the row's JSON text breaks exact ties."""
-    b, p, s = merge.sequence()
-    row_text = F.to_json(F.struct(*[F.col(c) for c in schemas.ORDER_COLUMNS]))
-    return F.struct(b.alias("s_batch"), p.alias("s_priority"), s.alias("s_status"),
-                    row_text.alias("s_row"))
-
-
-def seed_order_state(store: DataFrame) -> DataFrame:
-    """Upsert state from a stored order table: rows without sequences."""
-    null_seq = F.lit(None).cast(_SEQ_TYPE)
-    return store.select(*schemas.ORDER_COLUMNS, null_seq.alias("_first_seq"),
-                        null_seq.alias("_last_seq"), F.lit(None).cast("string").alias("_last_status"),
-                        F.lit(True).alias("_stored"))
-
-
-_SEQ_TYPE = "struct<s_batch:string,s_priority:int,s_status:string,s_row:string>"
-
-
-def _batch_state(accepted: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in schemas.ORDER_COLUMNS])
-    seq = _seq_struct().cast(_SEQ_TYPE)
-    agg = accepted.groupBy("order_number").agg(
-        F.min_by(row, seq).alias("_first"), F.min(seq).alias("_first_seq"),
-        F.max_by("order_status", seq).alias("_last_status"), F.max(seq).alias("_last_seq"))
-    return agg.select(*[F.col(f"_first.{c}").alias(c) for c in schemas.ORDER_COLUMNS],
-                      "_first_seq", "_last_seq", "_last_status", F.lit(False).alias("_stored"))
-
-
-def merge_order_state(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two states per order: earliest first row, latest last status."""
-    both = current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
-    row = F.struct(*[F.col(c) for c in schemas.ORDER_COLUMNS])
-    # Stored rows sort first (NULL sequence), so their values are kept.
-    agg = both.groupBy("order_number").agg(
-        F.min_by(row, F.struct(F.col("_stored").cast("int") * -1, F.col("_first_seq"))).alias("_first"),
-        F.min("_first_seq").alias("_first_seq"),
-        F.max_by("_last_status", F.col("_last_seq")).alias("_last_status"),
-        F.max("_last_seq").alias("_last_seq"),
-        F.max(F.col("_stored").cast("int")).cast("boolean").alias("_stored"))
-    return agg.select(*[F.col(f"_first.{c}").alias(c) for c in schemas.ORDER_COLUMNS],
-                      "_first_seq", "_last_seq", "_last_status", "_stored")
-
-
-def order_table_view(state: DataFrame) -> DataFrame:
-    """The order table a state stands for: stored or first values, status of the last row."""
-    st = F.when(F.col("_last_seq").isNotNull(), F.col("_last_status")).otherwise(F.col("order_status"))
-    return state.select(*[st.alias(c) if c == "order_status" else F.col(c)
-                          for c in schemas.ORDER_COLUMNS])
-
-
-def start_order_upsert(landing: DataFrame, state_dir: str, out_dir: str, checkpoint: str):
-    """Apply each micro-batch to the order-table state; keep refusals and change messages."""
-    def apply(df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        obs = df.where(F.col("create_time").isNotNull())
-        accepted, refused = merge.split_refused(obs)
-        refused.write.mode("overwrite").parquet(f"{out_dir}/refused/epoch={epoch_id}")
-        current = spark.read.parquet(f"{state_dir}/current")
-        incoming = _batch_state(accepted)
-        touched = current.join(incoming.select("order_number"), "order_number", "left_semi")
-        merged = merge_order_state(touched, incoming)
-        before = order_table_view(touched).select(
-            "order_number", F.col("order_status").alias("_was"), F.lit(True).alias("_had"))
-        after = order_table_view(merged)
-        joined = after.join(before, "order_number", "left")
-        op = (F.when(F.col("_had").isNull(), F.lit("c"))
-               .when(~F.col("order_status").eqNullSafe(F.col("_was")), F.lit("u")))
-        msgs = (joined.withColumn("op", op).where(F.col("op").isNotNull())
-                      .select("order_number", "op",
-                              changes.envelope(F.col("op"), F.lit(None).cast("string"),
-                                               changes.store_image()).alias("msg_value")))
-        msgs.write.mode("overwrite").parquet(f"{out_dir}/changes/epoch={epoch_id}")
-        untouched = current.join(incoming.select("order_number"), "order_number", "left_anti")
-        staging = run_dir(spark, "order-state-staging")
-        untouched.unionByName(merged).write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(f"{state_dir}/current")
-
-    return landing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-
-
-def init_order_state(store: DataFrame, state_dir: str) -> None:
-    if not path_exists(store.sparkSession, f"{state_dir}/current"):
-        seed_order_state(store).write.mode("overwrite").parquet(f"{state_dir}/current")
