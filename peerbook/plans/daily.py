@@ -51,9 +51,17 @@ def run_day(spark: SparkSession, landing: DataFrame, base: str, as_of_ms: int,
     merged = merge.merge_by_priority(source, _read_days(spark, base, "silver", now, touched))
     new["silver"] = _replace_days(spark, merged, base, "silver", run, touched, now)
     if gold:
-        silver = _read_days(spark, base, "silver", new, touched)
-        changed = silver.where(F.col("order_number").between(low, high)).join(source_keys, "order_number", "left_semi")
-        new |= _add_gold(spark, changed.select(*schemas.SILVER_COLUMNS), base, run, as_of_ms, now, low, high)
+        before, changed = [
+            _read_days(spark, base, "silver", tables_then, touched).where(F.col("order_number").between(low, high))
+            .join(source_keys, "order_number", "left_semi").select(*schemas.SILVER_COLUMNS) for tables_then in (now, new)]
+        new |= _add_gold(spark, changed, base, run, as_of_ms, now, low, high)
+        if "daily_totals" in now:
+            totals = facts.daily_totals(changed, before, read_table(spark, base, "daily_totals", now))
+        else:
+            totals = facts.daily_totals(_read_days(spark, base, "silver", new))
+        new["daily_totals"] = _write_totals(totals, base, run)
+    else:
+        new.pop("daily_totals", None)   # the next run with gold sums all of silver
     versions.commit(spark, base, number, new)
     if gold and publish_prefix:
         for name in (*DIMENSIONS, "fact_trades"):
@@ -135,6 +143,11 @@ def _add_gold(spark: SparkSession, changed: DataFrame, base: str, run: str, as_o
     return new | {"fact_trades": _replace_days(spark, fact, base, "fact_trades", run, touched, now)}
 
 
+def _write_totals(totals: DataFrame, base: str, run: str) -> str:
+    writers.table_overwrite(totals, f"{base}/daily_totals/{run}")
+    return run
+
+
 def read_bronze(spark: SparkSession, base: str, day: str | None = None, as_of_local: str | None = None,
                 tables_now: dict | None = None) -> DataFrame:
     """Stored bronze, whole or one local day; only that day's partition is read."""
@@ -146,13 +159,20 @@ def read_bronze(spark: SparkSession, base: str, day: str | None = None, as_of_lo
 
 
 def read_table(spark: SparkSession, base: str, name: str, tables_now: dict | None = None) -> DataFrame:
-    """The current ``silver``, ``fact_trades`` or a dimension."""
+    """The current ``silver``, ``fact_trades``, ``daily_totals`` or a dimension."""
     now = tables_now or versions.current(spark, base)[1]
     if name in ("silver", "fact_trades"):
         return _read_days(spark, base, name, now)
     return spark.read.parquet(f"{base}/{name}/{now[name]}")
 
 
+def read_daily_fact(spark: SparkSession, base: str, as_of_ms: int) -> DataFrame:
+    """The daily fact, from totals that each run changes only by the orders it touched."""
+    now = versions.current(spark, base)[1]
+    asset, fiat, totals = [read_table(spark, base, n, now) for n in ("dim_asset", "dim_fiat", "daily_totals")]
+    return facts.daily_fact(None, asset, fiat, as_of_ms, facts.groups_of_totals(totals))
+
+
 def batch_days(batch_ids: list[str], zone_hours: int = 7) -> dict[dt.date | None, list[str]]:
     """Batches by the local day of their ids (UTC, ``yyyy-MM-ddTHH-mm-ss``), in order.
 
@@ -222,6 +242,7 @@ def backfill(spark: SparkSession, landing: DataFrame, base: str, zone: str = tim
     asset, fiat, status = [read_table(spark, base, n, new) for n in ("dim_asset", "dim_fiat", "dim_order_status")]
     steps = facts.transaction_rows(history, asset, fiat, status, F.col("as_of_ms"))
     new["fact_trades"] = _replace_days(spark, merge.last_by_row_hash(steps), base, "fact_trades", run, set(), {})
+    new["daily_totals"] = _write_totals(facts.daily_totals(_read_days(spark, base, "silver", new)), base, run)
     versions.commit(spark, base, number, new)
     return new
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerbook import schemas
+from peerbook.operators import facts
 from peerbook.plans import batch, daily, feeds
-from peerbook.sources import versions
+from peerbook.sources import tables, versions
 from peerbook.streaming import volume_stream
 
 DAY = 86_400_000
@@ -50,7 +51,7 @@ def test_a_run_stopped_after_any_write_starts_again(spark, scratch, monkeypatch)
 
     def state(base):
         return [sorted(map(str, daily.read_table(spark, base, t).drop("created_at").collect()))
-                for t in ("silver", "fact_trades", "dim_date", "dim_asset", "dim_fiat")] + [
+                for t in ("silver", "fact_trades", "dim_date", "dim_asset", "dim_fiat", "daily_totals")] + [
                     sorted(map(str, daily.read_bronze(spark, base).collect()))]
 
     undisturbed = f"{scratch}/daily-{uuid.uuid4().hex}"
@@ -75,7 +76,7 @@ def test_a_run_stopped_after_any_write_starts_again(spark, scratch, monkeypatch)
 
     monkeypatch.setattr(daily.writers, "partitioned_append", stopping(append))
     monkeypatch.setattr(daily.writers, "table_overwrite", stopping(overwrite))
-    for writes in range(1, 8):  # bronze, silver, four dimensions, the fact
+    for writes in range(1, 9):  # bronze, silver, four dimensions, the fact, the daily totals
         left[0] = writes
         with pytest.raises(KeyboardInterrupt):
             daily.run_day(spark, second, base, T0 + 2 * DAY)
@@ -149,3 +150,33 @@ def test_orders_count_once_across_batches_and_replays(spark, scratch):
         volume_stream.add_batch(rows, epoch, base)
     (total,) = volume_stream.read_totals(spark, base, 1).collect()
     assert (total.orders, str(total.amount), total.total_price) == (3, "3.50000000", None)
+
+
+def test_daily_fact_follows_changed_orders(spark, scratch):
+    base = f"{scratch}/daily-{uuid.uuid4().hex}"
+    days = [[("1", "2026-01-01T00-00-00", "COMPLETED", T0), ("2", "2026-01-01T00-00-00", "TRADING", T0),
+             ("3", "2026-01-01T00-00-00", "COMPLETED", None), ("4", "2026-01-01T00-00-00", "CANCELLED", T0 + DAY)],
+            # 2 is completed, 4 moves to another day and leaves its own empty; 1 is only seen again.
+            [("1", "2026-01-02T00-00-00", "COMPLETED", T0), ("2", "2026-01-02T00-00-00", "COMPLETED", T0),
+             ("4", "2026-01-02T00-00-00", "COMPLETED", T0 + 2 * DAY)],
+            [("5", "2026-01-03T00-00-00", "COMPLETED", T0)]]
+    for n, rows in enumerate(days):
+        landing = _landing(spark, rows)
+        if n == 2:
+            landing = landing.withColumn("commission", F.lit(None).cast("string")).withColumn("asset", F.lit("BTC"))
+        daily.run_day(spark, landing.select(*schemas.LANDING_COLUMNS), base, T0 + n * DAY)
+        asset, fiat = [daily.read_table(spark, base, t) for t in ("dim_asset", "dim_fiat")]
+        want = facts.daily_fact(daily.read_table(spark, base, "silver"), asset, fiat, T0)
+        got = daily.read_daily_fact(spark, base, T0)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    totals = daily.read_table(spark, base, "daily_totals")
+    assert {(str(r.trade_date), r.asset, r.total_orders) for r in totals.collect()} == {
+        ("2026-01-01", "usdt", 2), ("None", "usdt", 1), ("2026-01-03", "usdt", 1), ("2026-01-01", "btc", 1)}
+
+
+def test_daily_fact_after_loading_history(spark, small_dir, scratch):
+    base = f"{scratch}/daily-{uuid.uuid4().hex}"
+    daily.backfill(spark, tables.observations(spark, small_dir), base)
+    got, want = daily.read_daily_fact(spark, base, T0), facts.daily_metrics(daily.read_table(spark, base, "silver"))
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
