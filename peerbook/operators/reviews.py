@@ -1,18 +1,22 @@
 """Product reviews: current state from the change topic, scoring, CSV import, sentiment model.
 
 Scoring is pluggable.  A scorer is either a Column function (runs natively
-in the JVM, like ``keyword_score``) or a plain Python ``text -> label``
+in the JVM, like ``keyword_score``), a plain Python ``text -> label``
 function, which ``python_scorer`` wraps in an Arrow-batched pandas UDF so
-it sees each text once per row, a batch at a time.
+it sees each text once per row, a batch at a time, or a model that is costly
+to load, which ``model_scorer`` loads once per Python worker.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from peerbook.operators import changes, dedup
 
@@ -48,6 +52,16 @@ def python_scorer(fn: Callable[[str], str | None]) -> Callable[[Column], Column]
     return lambda col: score(col)
 
 
+def model_scorer(load: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 batch_size: int = 256) -> Callable[[Column], Column]:
+    """Score with a model that labels many texts at once.
+
+    ``load`` runs on the executors, once per Python worker, and returns a function from an
+    array of texts to an array of labels; None is no label.
+    """
+    return predict_batch_udf(load, return_type=StringType(), batch_size=batch_size)
+
+
 def current_reviews(messages: DataFrame) -> DataFrame:
     """The current image of each review: its last valid message, unless that is a delete.
 

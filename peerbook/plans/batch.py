@@ -36,12 +36,8 @@ def bronze_rows(landing: DataFrame, zone: str = timecols.BUSINESS_ZONE) -> DataF
 
 def load_bronze(landing: DataFrame, bronze_path: str, zone: str = timecols.BUSINESS_ZONE,
                 fmt: str = "parquet") -> bool:
-    """Append a load to bronze, partitioned by day; an empty load writes nothing."""
-    rows = bronze_rows(landing, zone)
-    if rows.isEmpty():
-        return False
-    writers.partitioned_append(rows, bronze_path, writers.DAY_PARTITIONS, fmt)
-    return True
+    """Append a load to bronze, partitioned by day; returns whether it had any rows."""
+    return writers.partitioned_append(bronze_rows(landing, zone), bronze_path, writers.DAY_PARTITIONS, fmt) > 0
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 DAY_PARTITIONS = ["year", "month", "day"]
 EXPORT_FORMATS = ("csv", "json", "parquet")
@@ -25,18 +26,21 @@ def _rebalanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def landing_write(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Append one or more landing batches under ``batch_id=<...>``; money stays text.
 
-    An empty input writes nothing; returns whether anything was written.
+    Returns whether there were any rows.
     """
-    if df.isEmpty():
-        return False
-    _rebalanced(df, ["batch_id"]).write.mode("append").partitionBy("batch_id").format(fmt).save(path)
-    return True
+    return partitioned_append(df, path, ["batch_id"], fmt) > 0
 
 
 def partitioned_append(df: DataFrame, path: str, partition_by: Sequence[str] = DAY_PARTITIONS,
-                       fmt: str = "parquet") -> None:
-    """Append rows partitioned by day; appends are the only mode for bronze."""
-    _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+                       fmt: str = "parquet") -> int:
+    """Append rows partitioned by day; appends are the only mode for bronze.
+
+    Returns the number of rows, counted while they are written; without any, no data file is.
+    """
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    _rebalanced(counted, partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+    return written.get["rows"]
 
 
 def table_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
