@@ -36,7 +36,8 @@ def test_a_load_computes_its_rows_once(spark, small_dir, scratch):
     stored = spark.read.schema(schemas.BRONZE).parquet(path)
     rows = stored.count()
     assert rows == batch.bronze_rows(landing).count()
-    assert not batch.load_bronze(landing.where("false"), path) and stored.count() == rows
+    for nothing in ("false", "order_number = 'nobody'"):    # known when planned, and only when run
+        assert not batch.load_bronze(landing.where(nothing), path) and stored.count() == rows
 
 
 def test_a_model_is_loaded_once_per_worker(spark, scratch):
