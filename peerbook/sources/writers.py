@@ -32,14 +32,15 @@ def landing_write(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
 
 
 def partitioned_append(df: DataFrame, path: str, partition_by: Sequence[str] = DAY_PARTITIONS,
-                       fmt: str = "parquet") -> int:
+                       fmt: str = "parquet", dealt: bool = False) -> int:
     """Append rows partitioned by day; appends are the only mode for bronze.
 
+    Rows whose tasks hold few partitions each are ``dealt`` already and aren't shuffled again.
     Returns the number of rows, counted while they are written; without any, no data file is.
     """
     written = Observation()
     counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-    _rebalanced(counted, partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+    _rebalanced(counted, () if dealt else partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
     return written.get["rows"]
 
 
