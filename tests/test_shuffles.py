@@ -13,6 +13,7 @@ def _shuffles(df):
 
 @pytest.mark.parametrize("job, most", [
     (jobs.silver_merge, 1),
+    (order_table.status_rule_divergence, 2),
 ])
 def test_jobs_shuffle_observations_once(spark, small_dir, job, most):
     assert _shuffles(job(spark, small_dir)) <= most
