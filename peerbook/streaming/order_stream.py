@@ -1,11 +1,12 @@
-"""Order-table upserts as a stream, with the orders held in Spark's keyed state.
+"""Order-table upserts as a stream that keeps what it saw of each order in its log.
 
-Each micro-batch adds one folder to a log: the orders it inserted or changed, and the
-observations it refused with their reasons.  No table is rewritten.  The order table is
-the stored table with the last logged row of each order laid over it.
+Each micro-batch adds one folder to a log: the orders it observed, as they are then, and
+the observations it refused with their reasons.  No table is rewritten.  The order table
+is the stored table with the last logged row of each order laid over it.
 
-A micro-batch that runs again after a stop starts from the state before it, so it finds
-the same changes, replaces its own folder and hands the same messages to the topic.
+A micro-batch looks up its own orders in the log, and files without any of them are passed
+over by their bounds.  One that runs again after a stop reads only the folders before its
+own, so it finds the same changes, replaces its folder and hands over the same messages.
 
 Batches that arrive late are placed by their batch id: an older observation never takes
 back a status.  If it is the first of an order that the stream inserted, the order takes
@@ -14,93 +15,70 @@ its other values from it; the log has that correction without an ``op``, and no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from peerbook import schemas
-from peerbook.functions import status
 from peerbook.operators import changes, merge
+from peerbook.session import path_exists
 from peerbook.streaming import delivery
 
-STATUS = schemas.ORDER_COLUMNS.index("order_status")
-#: An order's values as text, in table order, and where its observations stand in sequence.
-#: A stored order has no ``first_priority``: its values never change.
-ORDER_STATE = ("row array<string>, first_batch string, first_priority int, first_status string, "
-               "last_batch string, last_priority int")
-CHANGED = "order_number string, op string, row array<string>"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _rank(*values) -> tuple:
-    """Compares as Spark orders these values: NULL first."""
-    return tuple((v is not None, v) if v is not None else (False,) for v in values)
-
-
-class OrderUpsert(StatefulProcessor):
-    """Inserts an order with its first observation; later ones change only its status."""
-
-    def init(self, handle) -> None:
-        self._order = handle.getValueState("order", ORDER_STATE)
-
-    def close(self) -> None:
-        pass
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._order.update((list(initialState["row"]), None, None, None, None, None))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self._order.get() if self._order.exists() else None
-        row = first = last = None
-        if known is not None:
-            row, first_batch, first_priority, first_status, last_batch, last_priority = known
-            row = list(row)
-            if first_priority is not None:
-                first = _rank(first_batch, first_priority, first_status, *_values(row))
-            if last_priority is not None:
-                last = _rank(last_batch, last_priority, row[STATUS])
-        before = row
-        stored = known is not None and first is None
-        now, first_seen = row and row[STATUS], known and known[1:4]
-        last_seen = known and known[4:6]
-        for r in rows:
-            at = _rank(r.batch_id, r.priority, r.row[STATUS])
-            if last is None or at > last:
-                last, now, last_seen = at, r.row[STATUS], (r.batch_id, r.priority)
-            if not stored:
-                whole = at + _rank(*_values(r.row))
-                if first is None or whole < first:
-                    first, row, first_seen = whole, list(r.row), (r.batch_id, r.priority, r.row[STATUS])
-        row = [*row[:STATUS], now, *row[STATUS + 1:]]
-        self._order.update((row, *first_seen, *last_seen))
-        if row != before:
-            op = "c" if before is None else "u" if now != before[STATUS] else None
-            yield Row(order_number=key[0], op=op, row=row)
-
-
-def _values(row: list) -> list:
-    return [*row[:STATUS], *row[STATUS + 1:]]
-
-
-def _as_text() -> F.Column:
-    return F.array(*[F.col(c).cast("string") for c in schemas.ORDER_COLUMNS]).alias("row")
-
-
-def _as_order() -> F.Column:
-    return F.struct(*[F.col("row")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schemas.ORDER_TABLE)])
-
-
-def order_log(landing: DataFrame, store: DataFrame) -> DataFrame:
-    """Changed orders (``order``, with their ``op``) and refused observations (``refused``) of a stream."""
-    accepted, refused = merge.split_refused(landing.where(F.col("create_time").isNotNull()))
-    observed = accepted.select("order_number", "batch_id", status.status_priority("order_status").alias("priority"), _as_text())
-    changed = observed.groupBy("order_number").transformWithState(
-        OrderUpsert(), CHANGED, "Update", "None",
-        initialState=store.select("order_number", _as_text()).groupBy("order_number"))
-    return changed.select("op", _as_order().alias("order")).unionByName(
+#: Where an observation stands among those of its order.
+SEEN = "struct<batch_id:string,priority:int,status:string>"
+VALUES = [c for c in schemas.ORDER_COLUMNS if c != "order_status"]
+
+
+def _seen(*parts: Column) -> Column:
+    return F.struct(*parts).cast(SEEN)
+
+
+def _first(seen: Column, order: Column | None = None) -> Column:
+    """An order's first observation with its values as text, which decide between equal places."""
+    return F.struct(seen.alias("seen"), *[(F.col(c) if order is None else order[c]).cast("string").alias(c) for c in VALUES])
+
+
+def changed_orders(accepted: DataFrame, known: DataFrame) -> DataFrame:
+    """The observed orders after an upsert (``order``), with ``op`` where one is inserted or changes its status.
+
+    ``known`` has the same columns for orders met before, once each.  A stored order has no
+    ``first``: its values never change.  Others take them from their first observation.
+    """
+    at = _seen(*merge.sequence())
+    observed = accepted.groupBy("order_number").agg(F.min(_first(at)).alias("_first"), F.max(at).alias("_last"))
+    before = known.select(F.col("order.order_number").alias("order_number"), F.struct("order", "first", "last").alias("_known"))
+    rows = observed.join(before, "order_number", "left")
+    old, new = F.col("_known.order"), F.col("_known").isNull()
+    stored = ~new & F.col("_known.first").isNull()
+    first = F.when(new, F.col("_first")).when(~stored, F.least("_first", _first(F.col("_known.first"), old)))
+    rows = rows.select("_known", F.greatest("_last", "_known.last").alias("last"), first.alias("_from"))
+    order = F.struct(*[
+        (F.col("last.status") if f.name == "order_status" else
+         F.when(stored, old[f.name]).otherwise(F.col(f"_from.{f.name}").cast(f.dataType))).alias(f.name)
+        for f in schemas.ORDER_TABLE])
+    op = F.when(new, F.lit("c")).when(~F.col("last.status").eqNullSafe(old["order_status"]), F.lit("u"))
+    return rows.select(op.alias("op"), order.alias("order"), F.col("_from.seen").alias("first"), "last")
+
+
+def _known_orders(store: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The last row of each order in the log, or else the stored one."""
+    none = F.lit(None).cast(SEEN)
+    rows = store.select(F.struct(*schemas.ORDER_COLUMNS).alias("order"), none.alias("first"), none.alias("last"),
+                        F.lit(-1).cast("long").alias("epoch"))
+    if log is not None:
+        rows = rows.unionByName(log.where("order IS NOT NULL").select(*rows.columns))
+    last = F.max_by(F.struct("order", "first", "last"), "epoch")
+    return rows.groupBy("order.order_number").agg(last.alias("_last")).select("_last.*")
+
+
+def log_rows(landing: DataFrame, store: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """What a micro-batch adds to the log: its orders, and the observations refused (``refused``)."""
+    landing = landing.where(F.col("create_time").isNotNull())
+    low, high = landing.agg(F.min("order_number"), F.max("order_number")).first()
+    near = [t and t.where(F.col(c).between(low, high)) for t, c in ((store, "order_number"), (log, "order.order_number"))]
+    accepted, _ = merge.split_refused(landing.where(F.col("order_number").isNotNull()).repartition("order_number"))
+    _, refused = merge.split_refused(landing)
+    return changed_orders(accepted, _known_orders(*near)).unionByName(
         refused.select(F.struct(*schemas.LANDING_COLUMNS, "refusals").alias("refused")), allowMissingColumns=True)
 
 
@@ -115,40 +93,27 @@ def start_order_upsert(landing: DataFrame, store: DataFrame, log_dir: str, check
                        topic: delivery.Topic | None = None, **trigger) -> StreamingQuery:
     """Start upserting ``landing`` into ``store``; ``trigger`` as in ``DataStreamWriter.trigger``.
 
-    ``store`` is read once, when the checkpoint is new: afterwards the state has its orders.
-    Pass the same ``store`` to ``read_order_table``.
+    ``store`` stays as it was when the stream first started; pass the same to ``read_order_table``.
     """
     def keep(df: DataFrame, epoch: int) -> None:
-        path = f"{log_dir}/epoch={epoch}"
-        df.write.mode("overwrite").parquet(path)
+        spark, path = df.sparkSession, f"{log_dir}/epoch={epoch}"
+        log = read_log(spark, log_dir).where(F.col("epoch") < epoch) if path_exists(spark, log_dir) else None
+        rows = log_rows(df, store, log)
+        rows.write.mode("overwrite").parquet(path)
         if topic is not None:
-            topic(change_messages(df.sparkSession.read.schema(df.schema).parquet(path)), epoch)
-
-    spark = landing.sparkSession
-    writer = (order_log(landing, store).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(keep))
-    # A query takes its settings along when it starts; the session gets its own back.
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        return (writer.trigger(**trigger) if trigger else writer).start()
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+            topic(change_messages(spark.read.schema(rows.schema).parquet(path)), epoch)
+
+    writer = landing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All that the stream logged, with the number of the micro-batch (``epoch``)."""
     order, landing = schemas.ORDER_TABLE.simpleString(), schemas.LANDING.simpleString()
     refused = f"{landing[:-1]},refusals:array<string>>"
-    return spark.read.schema(f"op string, `order` {order}, refused {refused}, epoch long").parquet(log_dir)
+    return spark.read.schema(f"op string, `order` {order}, first {SEEN}, last {SEEN}, refused {refused}, epoch long").parquet(log_dir)
 
 
 def read_order_table(store: DataFrame, log: DataFrame) -> DataFrame:
     """The order table: stored rows, with the last logged row of each order in their place."""
-    rows = store.select(F.struct(*schemas.ORDER_COLUMNS).alias("order"), F.lit(-1).cast("long").alias("epoch"))
-    logged = log.where("order IS NOT NULL").select("order", "epoch")
-    return (rows.unionByName(logged).groupBy("order.order_number").agg(F.max_by("order", "epoch").alias("order"))
-            .select("order.*"))
+    return _known_orders(store, log).select("order.*")

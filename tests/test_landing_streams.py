@@ -89,3 +89,9 @@ def test_bronze_takes_a_batch_that_arrives_in_parts(spark, scratch):
         want = batch.bronze_rows(spark.createDataFrame(sum(parts[:n + 1], []), schemas.LANDING))
         got = landing_stream.read_stream_bronze(spark, f"{base}/bronze")
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_orders_are_upserted_without_python(spark):
+    seen = spark.createDataFrame(sum(ARRIVALS, []), schemas.LANDING)
+    rows = order_stream.log_rows(seen, merge.to_order_rows(seen).drop("batch_id"))
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
