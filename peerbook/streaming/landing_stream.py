@@ -3,25 +3,21 @@
 * ``start_bronze_ingest``: each micro-batch of landing files is one bronze
   load (one row per order and batch), appended by day; consumed files can
   be retired.
-* ``start_observation_alerts``: per-order state (``applyInPandasWithState``)
-  turns observations into ``c``/``u`` events across micro-batches and
+* ``start_observation_alerts``: turns observations into ``c``/``u`` events,
+  with what was last seen of each order kept across micro-batches, and
   renders one alert each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from peerbook import schemas
-from peerbook.functions import status as status_fn
 from peerbook.functions import timecols
 from peerbook.operators import alerts
+from peerbook.operators.merge import sequence
 from peerbook.plans import batch as batch_plan
 from peerbook.sources import writers
 from peerbook.streaming import delivery
@@ -78,77 +74,59 @@ def read_stream_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
 # Observation alerts with per-order state
 # ---------------------------------------------------------------------------
 
-EVENT_FIELDS = ["order_number", "batch_id", "op", "prev_status", "order_status"] + \
-    [f for f in schemas.TRADE_FIELDS if f not in ("order_number", "order_status")]
-EVENT_SCHEMA = StructType([StructField(f, schemas.LANDING[f].dataType if f in schemas.LANDING.fieldNames()
-                                       else StringType(), True) for f in EVENT_FIELDS])
-STATE_SCHEMA = StructType([
-    StructField("batch_id", StringType(), True),
-    StructField("priority", IntegerType(), True),
-    StructField("status_set", IntegerType(), True),
-    StructField("status", StringType(), True),
-])
-
-
-def _seq_key(batch_id, priority, st):
-    return (batch_id or "", int(priority), st is not None, st or "")
-
-
-def _observation_events(key, pdfs: Iterator[pd.DataFrame], state):
-    """Events of one order in one micro-batch, given the order's last seen sequence."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    prio = pdf["order_status"].map(lambda s: status_fn.DEFAULT_PRIORITY.get(s, 0) if s is not None else 0)
-    pdf = pdf.assign(seq_priority=prio)
-    pdf = pdf.assign(seq_key=[_seq_key(b, p, s) for b, p, s in
-                           zip(pdf["batch_id"], pdf["seq_priority"], pdf["order_status"])])
-    pdf = pdf.sort_values("seq_key", kind="stable")
-    if state.exists:
-        b, p, has, st = state.get
-        last_key = _seq_key(b, p, st if has else None)
-        prev = st if has else None
-        seen = True
+_LAST = "struct<batch_id:string,priority:int,status:string>"
+SEEN_SCHEMA = f"order_number string, last {_LAST}, epoch long"
+
+
+def _place() -> Column:
+    """Where an observation stands among those of its order."""
+    batch_id, priority, order_status = sequence()
+    return F.struct(batch_id.alias("batch_id"), priority.alias("priority"), order_status.alias("status"))
+
+
+def observation_events(observations: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """``c``/``u`` events of observations, given where each order was last seen (``order_number``, ``last``).
+
+    Observations that aren't after that place give none.  Rows are shuffled once, by order.
+    """
+    rows = observations.where(F.col("order_number").isNotNull()).select(*schemas.LANDING_COLUMNS).repartition("order_number")
+    if seen is None:
+        rows = rows.withColumn("last", F.lit(None).cast(_LAST))
     else:
-        last_key, prev, seen = None, None, False
-    out = []
-    for row in pdf.itertuples(index=False):
-        k = row.seq_key
-        if last_key is not None and k <= last_key:
-            continue
-        cur = row.order_status
-        if not seen:
-            op = "c"
-        elif (cur is None) != (prev is None) or (cur is not None and cur != prev):
-            op = "u"
-        else:
-            op = None
-        if op is not None:
-            rec = {f: getattr(row, f) for f in schemas.TRADE_FIELDS}
-            rec.update(batch_id=row.batch_id, op=op, prev_status=None if op == "c" else prev)
-            out.append(rec)
-        seen, prev, last_key = True, cur, k
-    if last_key is not None:
-        state.update((last_key[0], int(last_key[1]), 1 if last_key[2] else 0,
-                      last_key[3] if last_key[2] else None))
-    yield pd.DataFrame(out, columns=EVENT_FIELDS)
-
-
-def observation_events(landing: DataFrame) -> DataFrame:
-    """``c``/``u`` events of streamed observations, with state kept per order."""
-    obs = landing.where(F.col("order_number").isNotNull()).select(*schemas.LANDING_COLUMNS)
-    return obs.groupBy("order_number").applyInPandasWithState(
-        _observation_events, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        rows = rows.join(seen, "order_number", "left").where(F.col("last").isNull() | (_place() > F.col("last")))
+    by_order = Window.partitionBy("order_number").orderBy(*sequence(), *[F.col(c).cast("string") for c in schemas.LANDING_COLUMNS])
+    first = F.row_number().over(by_order) == 1
+    rows = rows.withColumns({"_new": first & F.col("last").isNull(),
+                             "prev_status": F.when(first, F.col("last.status")).otherwise(F.lag("order_status").over(by_order))})
+    op = F.when(F.col("_new"), F.lit("c")).when(~F.col("order_status").eqNullSafe(F.col("prev_status")), F.lit("u"))
+    return rows.withColumn("op", op).where("op IS NOT NULL").drop("_new", "last")
 
 
 def start_observation_alerts(landing: DataFrame, outbox_dir: str, checkpoint: str,
                              sender: delivery.Sender | None = None,
                              zone: str = timecols.BUSINESS_ZONE):
-    ev = observation_events(landing)
-    parts = alerts.trade_alert_columns(alerts.observation_image(), F.col("op"), zone)
-    frame = ev.select("order_number", "batch_id", "op", "prev_status", "order_status",
-                      parts["alert_text"].alias("alert_text"))
-    return (frame.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: delivery.write_outbox(
-                df, epoch, outbox_dir, OBSERVATION_ALERT_KEY, "alert_text", sender)))
+    """Render an alert for each event of the streamed observations and put it in the outbox.
+
+    Each micro-batch notes beside the outbox where it last saw each of its orders.  Later ones
+    look up their own orders there; files without any are passed over by their bounds.  One that
+    runs again after a stop reads only the notes before its own, so it finds the same events.
+    """
+    notes = f"{outbox_dir}/_state/last_seen"
+
+    def alert(df: DataFrame, epoch: int) -> None:
+        spark, mine = df.sparkSession, f"{notes}/epoch={epoch}"
+        (df.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(F.max(_place()).alias("last"))
+         .write.mode("overwrite").parquet(mine))
+        low, high = spark.read.schema(SEEN_SCHEMA).parquet(mine).agg(F.min("order_number"), F.max("order_number")).first()
+        earlier = spark.read.schema(SEEN_SCHEMA).parquet(notes).where(
+            (F.col("epoch") < epoch) & F.col("order_number").between(low, high))
+        events = observation_events(df, earlier.groupBy("order_number").agg(F.max("last").alias("last")) if epoch else None)
+        parts = alerts.trade_alert_columns(alerts.observation_image(), F.col("op"), zone)
+        delivery.write_outbox(events.select("order_number", "batch_id", "op", "prev_status", "order_status",
+                                            parts["alert_text"].alias("alert_text")),
+                              epoch, outbox_dir, OBSERVATION_ALERT_KEY, "alert_text", sender)
+
+    return landing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(alert)
 
 
 #: An order can have several events in one batch, each with its own status.

@@ -95,3 +95,28 @@ def test_orders_are_upserted_without_python(spark):
     seen = spark.createDataFrame(sum(ARRIVALS, []), schemas.LANDING)
     rows = order_stream.log_rows(seen, merge.to_order_rows(seen).drop("batch_id"))
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alerts_go_on_from_what_was_seen_of_each_order(spark, scratch):
+    base = f"{scratch}/alerts-seen"
+    arrivals = [[_observed("b2", "1", "TRADING"), _observed("b2", "2", None), _observed("b2", None, "TRADING")],
+                [_observed("b1", "1", "PENDING"), _observed("b2", "3", "TRADING"), _observed("b2", "3", "COMPLETED")],
+                [_observed("b3", "1", "TRADING"), _observed("b4", "1", "COMPLETED"), _observed("b3", "2", "TRADING")]]
+    want = [{("1", "b2", "c", None, "TRADING"), ("2", "b2", "c", None, None)},
+            {("3", "b2", "c", None, "TRADING"), ("3", "b2", "u", "TRADING", "COMPLETED")},
+            {("1", "b4", "u", "TRADING", "COMPLETED"), ("2", "b3", "u", None, "TRADING")}]
+    for n, rows in enumerate(arrivals):
+        _arrive(spark, f"{base}/in", n, rows)
+        for stopped in (True, False):
+            landing_stream.start_observation_alerts(_source(spark, f"{base}/in"), f"{base}/outbox", f"{base}/checkpoint").trigger(
+                availableNow=True).start().awaitTermination()
+            if stopped:   # without the note that it was done, the micro-batch runs again
+                for note in (str(n), f".{n}.crc"):
+                    (pathlib.Path(base) / "checkpoint" / "commits" / note).unlink()
+        sent = delivery.read_outbox(spark, f"{base}/outbox", landing_stream.OBSERVATION_ALERT_SCHEMA, n).collect()
+        assert len(sent) == len(want[n]) and {tuple(r)[:5] for r in sent} == want[n]
+
+
+def test_events_are_found_without_python(spark):
+    events = landing_stream.observation_events(spark.createDataFrame(sum(ARRIVALS, []), schemas.LANDING))
+    assert "Pandas" not in events._jdf.queryExecution().executedPlan().toString()
