@@ -222,15 +222,17 @@ def backfill(spark: SparkSession, landing: DataFrame, base: str, zone: str = tim
         return {}
     run = f"run={number + 1:06}-{uuid.uuid4().hex[:8]}"
     new = {"bronze": _add_bronze(spark, landing, base, run, [i for ids, _ in days for i in ids], {}, zone)}
-    source = conform.silver_transform(read_bronze(spark, base, tables_now=new), zone)
-    new["silver"] = _replace_days(spark, merge.merge_by_priority(source), base, "silver", run, set(), {})
 
-    # What silver held of each order after every day that had observations of it.
+    # What silver held of each order after every day that had observations of it, and what the
+    # fact has of it in the end.  All of it comes from one shuffle by order number.
+    dealt = read_bronze(spark, base, tables_now=new).where("order_number IS NOT NULL").repartition("order_number")
     as_of = spark.createDataFrame([(i, ms) for ids, ms in days for i in ids], "batch_id string, as_of_ms long")
-    history = merge.priority_history(source.join(F.broadcast(as_of), "batch_id"), "as_of_ms")
-    path = f"{run_dir(spark, 'order-history')}"
-    history.write.parquet(path)
-    history = spark.read.parquet(path)
+    source = conform.silver_transform(dealt, zone).join(F.broadcast(as_of), "batch_id")
+    history = merge.merged_by_row_hash(merge.priority_history(source, "as_of_ms"), facts.order_hash(), "as_of_ms",
+                                       [*facts.UPDATED_FROM, "as_of_ms"])
+    history = batch.stored(history, "order-history")
+    silver = history.where("is_last").select(*schemas.SILVER_COLUMNS)
+    new["silver"] = _replace_days(spark, silver, base, "silver", run, set(), {})
     dates = dimensions.dim_date(history)
     first = {c: history.where(F.col(c).isNotNull()).groupBy(c).agg(F.min("as_of_ms").alias("as_of_ms"))
              for c in ("asset", "fiat")}
@@ -240,8 +242,9 @@ def backfill(spark: SparkSession, landing: DataFrame, base: str, zone: str = tim
         writers.table_overwrite(rows.coalesce(1), f"{base}/{name}/{run}")
     new |= dict.fromkeys(made, run)
     asset, fiat, status = [read_table(spark, base, n, new) for n in ("dim_asset", "dim_fiat", "dim_order_status")]
-    steps = facts.transaction_rows(history, asset, fiat, status, F.col("as_of_ms"))
-    new["fact_trades"] = _replace_days(spark, merge.last_by_row_hash(steps), base, "fact_trades", run, set(), {})
+    orders = history.where("merged IS NOT NULL").select("merged.*")
+    fact = facts.transaction_rows(orders, asset, fiat, status, F.col("as_of_ms"))
+    new["fact_trades"] = _replace_days(spark, fact, base, "fact_trades", run, set(), {})
     new["daily_totals"] = _write_totals(facts.daily_totals(_read_days(spark, base, "silver", new)), base, run)
     versions.commit(spark, base, number, new)
     return new

@@ -2,7 +2,8 @@
 
 import pytest
 
-from peerbook.plans import batch, books, jobs, order_table, profit
+from peerbook.operators import conform, facts, merge
+from peerbook.plans import books, jobs, order_table, profit
 from peerbook.sources import tables
 
 
@@ -17,3 +18,9 @@ def _shuffles(df):
 ])
 def test_jobs_shuffle_observations_once(spark, small_dir, job, most):
     assert _shuffles(job(spark, small_dir)) <= most
+
+
+def test_history_of_orders_needs_no_shuffle_once_dealt(spark, small_dir):
+    dealt = tables.observations(spark, small_dir).repartition("order_number")
+    history = merge.priority_history(conform.silver_transform(dealt), "batch_id")
+    assert _shuffles(merge.merged_by_row_hash(history, facts.order_hash(), "batch_id", facts.UPDATED_FROM)) == 1
