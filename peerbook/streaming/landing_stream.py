@@ -89,17 +89,18 @@ def observation_events(observations: DataFrame, seen: DataFrame | None = None) -
 
     Observations that aren't after that place give none.  Rows are shuffled once, by order.
     """
-    rows = observations.where(F.col("order_number").isNotNull()).select(*schemas.LANDING_COLUMNS).repartition("order_number")
+    rows = observations.where(F.col("order_number").isNotNull()).select(
+        *schemas.LANDING_COLUMNS, F.monotonically_increasing_id().alias("_arrived")).repartition("order_number")
     if seen is None:
         rows = rows.withColumn("last", F.lit(None).cast(_LAST))
     else:
         rows = rows.join(seen, "order_number", "left").where(F.col("last").isNull() | (_place() > F.col("last")))
-    by_order = Window.partitionBy("order_number").orderBy(*sequence(), *[F.col(c).cast("string") for c in schemas.LANDING_COLUMNS])
+    by_order = Window.partitionBy("order_number").orderBy(*sequence(), "_arrived")
     first = F.row_number().over(by_order) == 1
     rows = rows.withColumns({"_new": first & F.col("last").isNull(),
                              "prev_status": F.when(first, F.col("last.status")).otherwise(F.lag("order_status").over(by_order))})
     op = F.when(F.col("_new"), F.lit("c")).when(~F.col("order_status").eqNullSafe(F.col("prev_status")), F.lit("u"))
-    return rows.withColumn("op", op).where("op IS NOT NULL").drop("_new", "last")
+    return rows.withColumn("op", op).where("op IS NOT NULL").drop("_new", "_arrived", "last")
 
 
 def start_observation_alerts(landing: DataFrame, outbox_dir: str, checkpoint: str,
