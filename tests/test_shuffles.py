@@ -15,6 +15,9 @@ def _shuffles(df):
 @pytest.mark.parametrize("job, most", [
     (jobs.silver_merge, 1),
     (order_table.status_rule_divergence, 2),
+    (jobs.bronze_load, 1),
+    (lambda spark, data: profit.trades(jobs.silver_of(spark, data)), 1),
+    (books.counterparty_record, 3),
 ])
 def test_jobs_shuffle_observations_once(spark, small_dir, job, most):
     assert _shuffles(job(spark, small_dir)) <= most
